@@ -23,10 +23,10 @@ def norm_sql(expr: str) -> str:
 
 
 def score_sql(p: str = "") -> str:
-    """Fantasy score of a row; null if any term is null."""
+    """Fantasy score of a row, summed exactly in tenths; null if any term is null."""
     return (
-        f"(CAST({p}points AS DOUBLE) + 1.2 * {p}rebounds + 1.5 * {p}assists"
-        f" + 2.0 * {p}blocks + 2.0 * {p}steals - {p}turnovers)"
+        f"((10 * CAST({p}points AS BIGINT) + 12 * {p}rebounds + 15 * {p}assists"
+        f" + 20 * {p}blocks + 20 * {p}steals - 10 * {p}turnovers) / 10.0::DOUBLE)"
     )
 
 

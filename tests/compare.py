@@ -53,12 +53,45 @@ def rows_of_duck(con, sql: str, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall())
 
 
-def assert_same(df, con, sql: str, digits: int = 6) -> None:
+def _close(a, b, tol: float) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=tol, abs_tol=tol):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _pair_off(missing: list, extra: list, tol: float) -> tuple[list, list]:
+    """Match rows that differ only by float noise beyond the rounding."""
+    key = lambda r: tuple(v for v in r if not isinstance(v, float))
+    pool: dict = {}
+    for r in extra:
+        pool.setdefault(key(r), []).append(r)
+    left = []
+    for r in missing:
+        cands = pool.get(key(r), [])
+        hit = next((i for i, c in enumerate(cands) if _close(r, c, tol)), None)
+        if hit is None:
+            left.append(r)
+        else:
+            cands.pop(hit)
+    return left, [r for rs in pool.values() for r in rs]
+
+
+def assert_same(df, con, sql: str, digits: int = 6, tol: float = 5e-6) -> None:
     got = rows_of_spark(df, digits)
     want = rows_of_duck(con, sql, digits)
     if got != want:
-        missing = list((want - got).elements())[:5]
-        extra = list((got - want).elements())[:5]
+        missing, extra = _pair_off(
+            list((want - got).elements()), list((got - want).elements()), tol
+        )
+        if not missing and not extra:
+            return
+        missing, extra = missing[:5], extra[:5]
         raise AssertionError(
             f"{sum(got.values())} rows vs {sum(want.values())} expected\n"
             f"missing: {missing}\nextra: {extra}"
