@@ -54,6 +54,7 @@ def game_sides(
     ``h_points`` is always the home score.
     """
     base = games.withColumnRenamed("points", "h_points")
+    negate = [c for c in negate if c in base.columns]
     others = [c for c in base.columns if c not in ("team", "o_team", *negate)]
     home = base.select(
         F.col("team"),
