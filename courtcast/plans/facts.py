@@ -66,12 +66,17 @@ GAME_COLUMNS = [
     "o_points",
 ]
 
+# Published column order of the fact table.
 FACT_COLUMNS = (
     ["name", "team", "o_team", "date", "season", "is_slate"]
     + GAME_COLUMNS
     + ["margin", "game_total", "b2b", "o_b2b"]
-    + FACT_STATS
-    + MODEL_RATINGS
+    + [
+        "points", "defensive_rebounds", "offensive_rebounds", "assists", "blocks", "turnovers",
+        "steals", "minutes", "free_throws_attempted", "free_throws_made",
+        "three_pointers_attempted", "three_pointers_made", "rebounds",
+    ]
+    + ["pace", "ast", "tov", "orr", "drr", "eff_fg_pct", "ts_pct", "def_eff", "sos"]
 )
 
 # Order of a player's rows: by date, the slate row before a played row of the
