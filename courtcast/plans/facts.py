@@ -82,12 +82,13 @@ FACT_COLUMNS = (
 # Order of a player's rows: by date, the slate row before a played row of the
 # same day (so its lags never hold that day's result), then team, then the
 # source row id as the last tie-break.
-HISTORY_ORDER = [
-    F.col("date").asc(),
-    F.col("is_slate").desc(),
-    F.col("team").asc(),
-    F.col("log_id").asc_nulls_first(),
-]
+def history_order() -> list:
+    return [
+        F.col("date").asc(),
+        F.col("is_slate").desc(),
+        F.col("team").asc(),
+        F.col("log_id").asc_nulls_first(),
+    ]
 
 
 def history_rows(player_games: DataFrame) -> DataFrame:
@@ -180,8 +181,8 @@ def build_features(facts: DataFrame, depth: int = 5, span: int = 5) -> DataFrame
     """
     if "log_id" not in facts.columns:
         facts = facts.withColumn("log_id", F.lit(None).cast("bigint"))
-    with_lags = lag_columns(facts, HISTORY_STATS, depth, order=HISTORY_ORDER)
-    with_last = trailing_means(with_lags, HISTORY_STATS, span, order=HISTORY_ORDER)
+    with_lags = lag_columns(facts, HISTORY_STATS, depth, order=history_order())
+    with_last = trailing_means(with_lags, HISTORY_STATS, span, order=history_order())
     with_avg = group_means(with_last, HISTORY_STATS)
     scored = with_avg.withColumns(
         {
