@@ -12,6 +12,7 @@ from courtcast.functions.scoring import fantasy_score
 from courtcast.jobs.sql import CLEAN_BOX_SCORES_CTE, NORMED_BOX_SCORES_CTE, score_sql
 from courtcast.operators.cleaning import clean_box_scores
 from courtcast.operators.history import dense_ids, lag_columns, trailing_means
+from courtcast.operators.sequences import DEFAULT_BLOCK_ROWS, DEFAULT_HOT_ROWS, sequence_windows
 from courtcast.sources.tables import read_table
 
 # The twelve stats in the order the per-season mean table lists them.
@@ -84,10 +85,25 @@ FROM normed WHERE {score_sql()} IS NOT NULL GROUP BY name, season
 """
 
 
-def lag_features(spark: SparkSession, tables_dir: str, aliases=None) -> DataFrame:
+def box_score_order() -> list:
+    return [F.col(c).asc() for c in BOX_SCORE_ORDER]
+
+
+def lag_features(
+    spark: SparkSession,
+    tables_dir: str,
+    aliases=None,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
     """Points and minutes of each player's previous one to five games."""
     df = normed_rows(spark, tables_dir, aliases)
-    lagged = lag_columns(df, ["points", "minutes"], 5, order=BOX_SCORE_ORDER)
+    lagged = sequence_windows(
+        df, "name", box_score_order(), "game_date", 5,
+        lambda d, w: lag_columns(d, ["points", "minutes"], 5, window=w),
+        hot_rows=hot_rows,
+        block_rows=block_rows,
+    )
     return lagged.select(
         "log_id",
         "name",
@@ -106,10 +122,21 @@ FROM normed WINDOW w AS (PARTITION BY name ORDER BY game_date, team, log_id)
 """
 
 
-def trailing_means_job(spark: SparkSession, tables_dir: str, aliases=None) -> DataFrame:
+def trailing_means_job(
+    spark: SparkSession,
+    tables_dir: str,
+    aliases=None,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
     """Mean of the previous five games' points, assists and minutes."""
     df = normed_rows(spark, tables_dir, aliases)
-    means = trailing_means(df, ["points", "assists", "minutes"], 5, order=BOX_SCORE_ORDER)
+    means = sequence_windows(
+        df, "name", box_score_order(), "game_date", 5,
+        lambda d, w: trailing_means(d, ["points", "assists", "minutes"], 5, window=w),
+        hot_rows=hot_rows,
+        block_rows=block_rows,
+    )
     return means.select("log_id", "points_last5", "assists_last5", "minutes_last5")
 
 

@@ -1,9 +1,10 @@
 """Per-entity history: lags, trailing means, season means and volatility.
 
-All history is computed with window functions over one hash partitioning of
-the entity key, so the dozens of derived columns share a single shuffle and
-Catalyst reuses it for the (entity, season) windows.  Nothing is aggregated
-and joined back: a grouped mean joined to its own rows is a window mean.
+Row-order history (lags, trailing means) is computed with window functions
+over one partitioning of the entity key, so the dozens of derived columns
+share a single shuffle; see ``sequences`` for keys too large for one task.
+Whole-group statistics (season means, volatility) are aggregated and joined
+back, which combines map-side and lets adaptive execution split a hot group.
 
 Missing values follow the panel rules: a missing stat still occupies its
 place among the previous five games, and a mean over no values is null.
@@ -48,9 +49,10 @@ def lag_columns(
     key: Sequence[str] = ("name",),
     order: Sequence[str | Column] = ("date",),
     suffix: str = "_lag{k}",
+    window: Window | None = None,
 ) -> DataFrame:
     """``x_lag1`` .. ``x_lag{depth}``: the value k rows earlier for the entity."""
-    w = entity_window(key, order)
+    w = window if window is not None else entity_window(key, order)
     return df.withColumns(
         {
             s + suffix.format(k=k): F.lag(s, k).over(w)
@@ -67,12 +69,13 @@ def trailing_means(
     key: Sequence[str] = ("name",),
     order: Sequence[str | Column] = ("date",),
     suffix: str = "_last5",
+    window: Window | None = None,
 ) -> DataFrame:
     """Mean of the non-null values among the previous ``span`` rows.
 
     The current row is excluded; a null still takes one of the places.
     """
-    w = entity_window(key, order).rowsBetween(-span, -1)
+    w = (window if window is not None else entity_window(key, order)).rowsBetween(-span, -1)
     return df.withColumns({s + suffix: F.avg(s).over(w) for s in stats})
 
 
@@ -82,22 +85,13 @@ def group_means(
     group: Sequence[str] = ("name", "season"),
     suffix: str = "_avg",
 ) -> DataFrame:
-    """Mean of the non-null values of each stat over the whole group, on every row."""
-    w = Window.partitionBy(*group)
-    return df.withColumns({s + suffix: F.avg(s).over(w) for s in stats})
-
+    """Mean of the non-null values of each stat over the whole group, on every row.
 
-def prior_group_stats(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str | Column],
-) -> Window:
-    """Window over the earlier rows of the same group only."""
-    return (
-        Window.partitionBy(*group)
-        .orderBy(*_cols(order))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    Aggregated then joined back rather than a window: the aggregate combines
+    map-side, and the join lets adaptive execution split a hot group.
+    """
+    means = df.groupBy(*group).agg(*[F.avg(s).alias(s + suffix) for s in stats])
+    return df.join(means, list(group))
 
 
 def score_volatility_columns(
@@ -106,14 +100,12 @@ def score_volatility_columns(
     group: Sequence[str] = ("name", "season"),
 ) -> DataFrame:
     """Group mean, sample deviation and count of non-null scores on every row."""
-    w = Window.partitionBy(*group)
-    return df.withColumns(
-        {
-            "mean": F.avg(score).over(w),
-            "sd": F.stddev_samp(score).over(w),
-            "_scored": F.count(score).over(w),
-        }
+    stats = df.groupBy(*group).agg(
+        F.avg(score).alias("mean"),
+        F.stddev_samp(score).alias("sd"),
+        F.count(score).alias("_scored"),
     )
+    return df.join(stats, list(group))
 
 
 def dense_ids(
@@ -128,7 +120,6 @@ def dense_ids(
     the count of all earlier partitions, taken from a per-partition count
     table whose size is the number of partitions.
     """
-    spark = names.sparkSession
     distinct = names.select(column).distinct()
     ordered = (
         distinct.repartitionByRange(column)
@@ -150,7 +141,6 @@ def dense_ids(
             F.lit(0),
         ),
     )
-    del spark
     return (
         ordered.join(F.broadcast(offsets), "_part")
         .select(

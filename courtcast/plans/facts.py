@@ -34,6 +34,11 @@ from courtcast.operators.history import (
     score_volatility_columns,
     trailing_means,
 )
+from courtcast.operators.sequences import (
+    DEFAULT_BLOCK_ROWS,
+    DEFAULT_HOT_ROWS,
+    sequence_windows,
+)
 from courtcast.operators.matchups import (
     MODEL_RATINGS,
     attach_games,
@@ -171,7 +176,13 @@ def build_facts(
     return facts if keep_log_id else facts.drop("log_id")
 
 
-def build_features(facts: DataFrame, depth: int = 5, span: int = 5) -> DataFrame:
+def build_features(
+    facts: DataFrame,
+    depth: int = 5,
+    span: int = 5,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
     """History features for every fact row.
 
     Adds for each of the twelve stats its lags, trailing mean and season mean
@@ -181,8 +192,15 @@ def build_features(facts: DataFrame, depth: int = 5, span: int = 5) -> DataFrame
     """
     if "log_id" not in facts.columns:
         facts = facts.withColumn("log_id", F.lit(None).cast("bigint"))
-    with_lags = lag_columns(facts, HISTORY_STATS, depth, order=history_order())
-    with_last = trailing_means(with_lags, HISTORY_STATS, span, order=history_order())
+
+    def history(df: DataFrame, w) -> DataFrame:
+        lagged = lag_columns(df, HISTORY_STATS, depth, window=w)
+        return trailing_means(lagged, HISTORY_STATS, span, window=w)
+
+    with_last = sequence_windows(
+        facts, "name", history_order(), "date", max(depth, span), history,
+        hot_rows=hot_rows, block_rows=block_rows,
+    )
     with_avg = group_means(with_last, HISTORY_STATS)
     scored = with_avg.withColumns(
         {

@@ -277,3 +277,34 @@ def test_similar_players_equals_brute_force(spark):
             g_other, g_sim = got[(name, season, rank)]
             assert math.isclose(g_sim, -neg, abs_tol=1e-9)
             assert g_other == other or math.isclose(g_sim, -neg, abs_tol=1e-12)
+
+
+def test_blocked_windows_match_one_window_per_key(spark):
+    from courtcast.operators.history import lag_columns, trailing_means
+    from courtcast.operators.sequences import sequence_windows
+
+    rnd = random.Random(7)
+    rows = []
+    for i in range(600):
+        name = "" if i % 2 else f"p{i % 7}"          # the blank name is the hot key
+        rows.append((i, name, 20160000 + rnd.randint(1, 40), rnd.choice([None, 1, 2, 3, 9])))
+    df = spark.createDataFrame(rows, "log_id long, name string, day int, x int")
+    order = [F.col("day"), F.col("log_id")]
+
+    def build(d, w):
+        return trailing_means(lag_columns(d, ["x"], 5, window=w), ["x"], 5, window=w)
+
+    plain = sequence_windows(df, "name", order, "day", 5, build, hot=[])
+    blocked = sequence_windows(df, "name", order, "day", 5, build, hot_rows=50, block_rows=17)
+    cols = ["log_id"] + [f"x_lag{k}" for k in range(1, 6)] + ["x_last5"]
+    assert sorted(map(tuple, plain.select(*cols).collect())) == sorted(
+        map(tuple, blocked.select(*cols).collect())
+    )
+
+
+def test_lag_job_with_blank_name_as_hot_key(spark, small_dir):
+    from compare import assert_same, duck
+    from courtcast.jobs import players
+
+    df = players.lag_features(spark, small_dir, hot_rows=100, block_rows=64)
+    assert_same(df, duck(small_dir), players.LAG_FEATURES_SQL)
