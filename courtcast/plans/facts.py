@@ -27,13 +27,7 @@ from courtcast.operators.cleaning import (
     distinct_games,
     regular_season,
 )
-from courtcast.operators.history import (
-    HISTORY_STATS,
-    group_means,
-    lag_columns,
-    score_volatility_columns,
-    trailing_means,
-)
+from courtcast.operators.history import HISTORY_STATS, lag_columns, trailing_means
 from courtcast.operators.sequences import (
     DEFAULT_BLOCK_ROWS,
     DEFAULT_HOT_ROWS,
@@ -192,26 +186,36 @@ def build_features(
     """
     if "log_id" not in facts.columns:
         facts = facts.withColumn("log_id", F.lit(None).cast("bigint"))
+    scored = facts.withColumn("fan_points", fantasy_score())
+    # Whole-season statistics in one aggregate; the inner join below also
+    # drops player-seasons without any score.
+    season = (
+        scored.groupBy("name", "season")
+        .agg(
+            *[F.avg(s).alias(f"{s}_avg") for s in HISTORY_STATS],
+            F.avg("fan_points").alias("mean"),
+            F.stddev_samp("fan_points").alias("sd"),
+            F.count("fan_points").alias("_scored"),
+        )
+        .filter(F.col("_scored") > 0)
+        .drop("_scored")
+    )
 
     def history(df: DataFrame, w) -> DataFrame:
         lagged = lag_columns(df, HISTORY_STATS, depth, window=w)
         return trailing_means(lagged, HISTORY_STATS, span, window=w)
 
-    with_last = sequence_windows(
-        facts, "name", history_order(), "date", max(depth, span), history,
+    windowed = sequence_windows(
+        scored, "name", history_order(), "date", max(depth, span), history,
         hot_rows=hot_rows, block_rows=block_rows,
     )
-    with_avg = group_means(with_last, HISTORY_STATS)
-    scored = with_avg.withColumns(
+    return windowed.join(season, ["name", "season"]).withColumns(
         {
             "rebounds_avg": F.col("offensive_rebounds_avg") + F.col("defensive_rebounds_avg"),
             "rebounds_last5": F.col("offensive_rebounds_last5")
             + F.col("defensive_rebounds_last5"),
-            "fan_points": fantasy_score(),
         }
     )
-    vol = score_volatility_columns(scored)
-    return vol.filter(F.col("_scored") > 0).drop("_scored")
 
 
 def feature_columns() -> list[str]:

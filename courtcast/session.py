@@ -71,3 +71,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one input table inside a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared folder and return the stored copy.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    it is computed once, and where a long lineage should not be replayed
+    when an executor is lost.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
