@@ -95,3 +95,62 @@ def sequence_windows(
     )
     done = blocked.filter(~F.col("_halo")).drop("_pos", "_block", "_halo")
     return plain.unionByName(done.select(*plain.columns))
+
+
+def prior_totals(
+    df: DataFrame,
+    key: Sequence[str],
+    chunk: str,
+    order: Sequence[Column],
+    values: Sequence[str],
+) -> DataFrame:
+    """Totals over each row's strictly earlier rows of the same key.
+
+    Adds ``_prior_rows`` and, per value column v, ``_prior_n_v`` (non-null
+    count), ``_prior_sum_v`` and ``_prior_sq_v`` (sum of squares).  The
+    running totals are split in two: within a chunk of the leading order
+    column (a window per key and chunk), and over whole earlier chunks (a
+    running sum over the small per-chunk totals, joined back).  No task ever
+    holds all of a key's rows, so a hot key costs no more than its chunks.
+    """
+    earlier = Window.partitionBy(*key, chunk).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+
+    def totals(over=None):
+        agg = (lambda e: e.over(over)) if over is not None else (lambda e: e)
+        cols = {"_rows": agg(F.count(F.lit(1)))}
+        for v in values:
+            cols[f"_n_{v}"] = agg(F.count(v))
+            cols[f"_sum_{v}"] = agg(F.sum(F.col(v).cast("double")))
+            cols[f"_sq_{v}"] = agg(F.sum(F.col(v).cast("double") * F.col(v).cast("double")))
+        return cols
+
+    names = list(totals().keys())
+    within = df.withColumns({f"_in{c}": e for c, e in totals(earlier).items()})
+    per_chunk = df.groupBy(*key, chunk).agg(*[e.alias(c) for c, e in totals().items()])
+    before = Window.partitionBy(*key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    chunk_prior = per_chunk.select(
+        *key, chunk, *[F.sum(c).over(before).alias(f"_pre{c}") for c in names]
+    )
+    joined = within.join(chunk_prior, [*key, chunk])
+    out = joined.withColumns(
+        {
+            f"_prior{c}": F.coalesce(F.col(f"_in{c}"), F.lit(0)) + F.coalesce(F.col(f"_pre{c}"), F.lit(0))
+            for c in names
+        }
+    )
+    return out.drop(*[f"_in{c}" for c in names], *[f"_pre{c}" for c in names])
+
+
+def prior_mean(value: str) -> Column:
+    n = F.col(f"_prior_n_{value}")
+    return F.when(n > 0, F.col(f"_prior_sum_{value}") / n)
+
+
+def prior_stddev(value: str) -> Column:
+    """Sample deviation of the earlier non-null values; null under two values."""
+    n = F.col(f"_prior_n_{value}")
+    s, q = F.col(f"_prior_sum_{value}"), F.col(f"_prior_sq_{value}")
+    var = (q - s * s / n) / (n - 1)
+    return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
