@@ -18,7 +18,6 @@ from courtcast.operators.cleaning import (
     distinct_games,
     superseded_box_scores,
 )
-from courtcast.operators.matchups import season_ratings
 from courtcast.sources.schemas import SCHEMAS
 from courtcast.sources.sinks import write_and_reload
 from courtcast.sources.tables import read_table
@@ -457,4 +456,3 @@ SELECT season, count(*) AS teams, avg(pace) AS pace, avg(tov) AS tov, avg(off_ef
 FROM efficiency GROUP BY season
 """
 
-__all__ = ["season_ratings"]

@@ -44,7 +44,6 @@ MODEL_RATINGS = ["pace", "ast", "tov", "def_eff", "eff_fg_pct", "ts_pct", "sos",
 def game_sides(
     games: DataFrame,
     negate: Sequence[str] = ("line",),
-    date_col: str = "game_date",
 ) -> DataFrame:
     """Each game twice: from the home side (site 1) and the visitor side (site 0).
 

@@ -7,7 +7,6 @@ import datetime as dt
 import math
 import random
 
-import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
