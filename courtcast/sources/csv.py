@@ -17,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Stand-in for a quoted empty field while reading (a control character that
+# does not occur in the data).
+EMPTY_MARK = "\u0000"
+
 # Headers that are SQL keywords or otherwise unsafe once lower-cased.
 RESERVED = {"to": "tov", "from": "from_", "select": "select_", "order": "order_", "group": "group_"}
 
@@ -109,10 +113,20 @@ def read_csv(
     if header_names:
         names = [header_names.get(n, n) for n in names]
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    reader = spark.read.option("header", True).option("enforceSchema", True).schema(text_schema)
+    # A quoted empty field is an empty string and an unquoted one is missing;
+    # Spark would read both as null, so quoted empties get a marker first.
+    reader = (
+        spark.read.option("header", True)
+        .option("enforceSchema", True)
+        .option("emptyValue", EMPTY_MARK)
+        .schema(text_schema)
+    )
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     df = reader.csv(path)
+    df = df.select(
+        *[F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in df.columns]
+    )
     if schema is not None:
         types = {f.name: f.dataType for f in schema.fields}
         df = df.select(
