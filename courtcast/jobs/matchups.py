@@ -37,7 +37,7 @@ GAME_SIDE_INPUT = [
 
 
 def regular_games(spark: SparkSession, tables_dir: str, columns=GAME_SIDE_INPUT) -> DataFrame:
-    return regular_season(distinct_games(read_table(spark, tables_dir, "games", columns)))
+    return distinct_games(regular_season(read_table(spark, tables_dir, "games", columns)))
 
 
 def player_game_sides(spark: SparkSession, tables_dir: str) -> DataFrame:

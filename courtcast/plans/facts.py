@@ -148,7 +148,9 @@ def build_facts(
 
     history = history_rows(player_games.filter(F.col("game_date") <= cut_int))
     rows = history.unionByName(slate_rows(slate, teams, run_day, season, stat_types))
-    sched = regular_season(distinct_games(games)).filter(F.col("game_date") <= cut_int)
+    # Filters first so they reach the scan; repeated game rows are identical
+    # copies, so filtering before removing them keeps the same games.
+    sched = distinct_games(regular_season(games.filter(F.col("game_date") <= cut_int)))
     matched = attach_games(rows, sched)
     rated = attach_opponent_ratings(matched, season_ratings(efficiency, strength))
     facts = rated.select(
