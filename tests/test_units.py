@@ -307,3 +307,30 @@ def test_lag_job_with_blank_name_as_hot_key(spark, small_dir):
 
     df = players.lag_features(spark, small_dir, hot_rows=100, block_rows=64)
     assert_same(df, duck(small_dir), players.LAG_FEATURES_SQL)
+
+
+def test_approx_players_within_five_percent(spark, small_dir):
+    from compare import duck
+    from courtcast.jobs import players
+
+    got = {(r.season, r.team): r.players for r in players.approx_players_per_season(spark, small_dir).collect()}
+    exact = {(s, t): n for s, t, n in duck(small_dir).execute(players.EXACT_PLAYERS_PER_SEASON_SQL).fetchall()}
+    assert set(got) == set(exact)
+    close = sum(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    assert close >= 0.95 * len(exact)
+
+
+def test_approx_percentiles_rank_error(spark, small_dir):
+    from courtcast.jobs import players
+
+    rows = players.normed_rows(spark, small_dir).filter(F.col("score").isNotNull())
+    scores = {}
+    for r in rows.select("position", "season", "score").collect():
+        scores.setdefault((r.position, r.season), []).append(r.score)
+    for r in players.approx_score_percentiles(spark, small_dir).collect():
+        vals = sorted(scores[(r.position, r.season)])
+        n = len(vals)
+        for q, v in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
+            below = sum(x < v for x in vals)
+            upto = sum(x <= v for x in vals)
+            assert below - 0.01 * n - 1 <= q * n <= upto + 0.01 * n + 1
