@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from courtcast.jobs import forecast, ingest, matchups, players, quality, teams
+from courtcast.jobs import forecast, ingest, matchups, players, quality, styles, teams
 from courtcast.streaming import box_scores as streams
 
 CASES = [
@@ -62,6 +62,7 @@ CASES = [
     (forecast.leak_free_features, forecast.LEAK_FREE_FEATURES_SQL),
     (forecast.recent_form, forecast.RECENT_FORM_SQL),
     (streams.stream_clean_box_scores_job, streams.STREAM_BOX_SCORES_SQL),
+    (styles.injury_usage_shift, styles.INJURY_USAGE_SHIFT_SQL),
 ]
 
 
