@@ -12,7 +12,12 @@ from courtcast.functions.scoring import fantasy_score
 from courtcast.jobs.sql import CLEAN_BOX_SCORES_CTE, NORMED_BOX_SCORES_CTE, score_sql
 from courtcast.operators.cleaning import clean_box_scores
 from courtcast.operators.history import dense_ids, lag_columns, trailing_means
-from courtcast.operators.sequences import DEFAULT_BLOCK_ROWS, DEFAULT_HOT_ROWS, sequence_windows
+from courtcast.operators.sequences import (
+    DEFAULT_BLOCK_ROWS,
+    DEFAULT_HOT_ROWS,
+    hot_keys,
+    sequence_windows,
+)
 from courtcast.sources.tables import read_table
 
 # The twelve stats in the order the per-season mean table lists them.
@@ -89,6 +94,17 @@ def box_score_order() -> list:
     return [F.col(c).asc() for c in BOX_SCORE_ORDER]
 
 
+def hot_names(spark: SparkSession, tables_dir: str, hot_rows: int, aliases=None) -> list:
+    """Normalised names with more than ``hot_rows`` raw rows.
+
+    Counted on the raw scan, which only over-counts, so every name that is
+    hot after cleaning is listed; listing a few more costs nothing in
+    correctness.
+    """
+    raw = read_table(spark, tables_dir, "player_games", ["name"]).filter(F.col("name").isNotNull())
+    return hot_keys(raw.select(norm_name("name", aliases).alias("name")), "name", hot_rows)
+
+
 def lag_features(
     spark: SparkSession,
     tables_dir: str,
@@ -101,7 +117,7 @@ def lag_features(
     lagged = sequence_windows(
         df, "name", box_score_order(), "game_date", 5,
         lambda d, w: lag_columns(d, ["points", "minutes"], 5, window=w),
-        hot_rows=hot_rows,
+        hot=hot_names(spark, tables_dir, hot_rows, aliases),
         block_rows=block_rows,
     )
     return lagged.select(
@@ -134,7 +150,7 @@ def trailing_means_job(
     means = sequence_windows(
         df, "name", box_score_order(), "game_date", 5,
         lambda d, w: trailing_means(d, ["points", "assists", "minutes"], 5, window=w),
-        hot_rows=hot_rows,
+        hot=hot_names(spark, tables_dir, hot_rows, aliases),
         block_rows=block_rows,
     )
     return means.select("log_id", "points_last5", "assists_last5", "minutes_last5")
