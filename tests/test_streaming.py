@@ -72,3 +72,14 @@ def test_season_means_replace_corrected_values(spark):
     run()
     got = {r.name: (r.games, r.points_avg) for r in streams.current_season_means(spark, f"{work}/table").collect()}
     assert got == {"annlee": (1, 14.0), "boray": (2, 8.0)}
+
+
+def test_compaction_keeps_the_merged_table(spark):
+    root = tempfile.mkdtemp(prefix="compact-test-")
+    source, work = os.path.join(root, "in"), os.path.join(root, "work")
+    first, second = _batches()
+    spark.createDataFrame(first + second, PLAYER_GAMES).coalesce(1).write.parquet(f"{source}/a")
+    stream = streams.read_box_score_stream(spark, source)
+    streams.start_clean_box_scores(stream, f"{work}/table", f"{work}/ckpt").awaitTermination()
+    merged = streams.compact(spark, f"{work}/table", os.path.join(root, "compacted"))
+    assert {r.log_id: r.points for r in merged.collect()} == {5: 14, 2: 7, 3: 4, 9: 9}
