@@ -61,6 +61,7 @@ CASES = [
     (forecast.labelled_rows, forecast.LABELLED_ROWS_SQL),
     (forecast.leak_free_features, forecast.LEAK_FREE_FEATURES_SQL),
     (forecast.recent_form, forecast.RECENT_FORM_SQL),
+    (forecast.join_losses, forecast.FACT_JOIN_LOSSES_SQL),
     (streams.stream_clean_box_scores_job, streams.STREAM_BOX_SCORES_SQL),
     (styles.injury_usage_shift, styles.INJURY_USAGE_SHIFT_SQL),
 ]
