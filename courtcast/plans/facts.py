@@ -225,7 +225,7 @@ def feature_columns() -> list[str]:
 
     Volatility, game context, opponent ratings, then per stat the trailing
     means, the season means and the lags.  The lag block lists three-point
-    attempts before makes, as the original feature formula does.
+    attempts before makes; the mean blocks list makes first.
     """
     lag_stats = HISTORY_STATS[:10] + ["three_pointers_attempted", "three_pointers_made"]
     return (

@@ -67,7 +67,9 @@ def _close(a, b, tol: float) -> bool:
 
 def _pair_off(missing: list, extra: list, tol: float) -> tuple[list, list]:
     """Match rows that differ only by float noise beyond the rounding."""
-    key = lambda r: tuple(v for v in r if not isinstance(v, float))
+    def key(r):
+        return tuple(v for v in r if not isinstance(v, float))
+
     pool: dict = {}
     for r in extra:
         pool.setdefault(key(r), []).append(r)
