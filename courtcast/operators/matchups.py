@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.operators.lookups import join_lookup
+
 RATING_COLUMNS = [
     "pace",
     "ast",
@@ -119,7 +121,7 @@ def attach_opponent_ratings(
         (F.col("season") - season_offset).alias("season"),
         *columns,
     )
-    return rows.join(r, ["o_team", "season"], how)
+    return join_lookup(rows, r, ["o_team", "season"], how)
 
 
 def game_context(games: DataFrame) -> DataFrame:
