@@ -334,3 +334,24 @@ def test_approx_percentiles_rank_error(spark, small_dir):
             below = sum(x < v for x in vals)
             upto = sum(x <= v for x in vals)
             assert below - 0.01 * n - 1 <= q * n <= upto + 0.01 * n + 1
+
+
+def test_lookup_join_broadcasts_only_within_the_bound(spark):
+    from courtcast.operators.lookups import fits_broadcast, join_lookup
+
+    rows = spark.createDataFrame(
+        [("a", 1, 10), ("b", 1, 11), ("a", 2, 12), ("c", 3, 13), (None, 1, 14)],
+        "team string, season int, v int",
+    )
+    lookup = spark.createDataFrame(
+        [("a", 1, 0.5), ("a", 2, 0.7), ("b", 1, 0.9), ("z", 9, 1.0)],
+        "team string, season int, r double",
+    )
+    assert fits_broadcast(lookup, 4) and not fits_broadcast(lookup, 3)
+    for how in ("inner", "left"):
+        small = join_lookup(rows, lookup, ["team", "season"], how, max_rows=10)
+        large = join_lookup(rows, lookup, ["team", "season"], how, max_rows=2)
+        plan = small._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan
+        assert sorted(small.collect(), key=str) == sorted(large.collect(), key=str)
+        assert small.count() == (3 if how == "inner" else 5)
