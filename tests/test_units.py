@@ -7,6 +7,8 @@ import datetime as dt
 import math
 import random
 
+import pytest
+
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -217,9 +219,12 @@ def _schedule(spark, seed=3, teams=6, days=40):
     ), rows
 
 
-def test_elo_matches_a_plain_walk(spark):
+@pytest.mark.parametrize("block_games", [500_000, 10])
+def test_elo_matches_a_plain_walk(spark, block_games):
     games, rows = _schedule(spark)
-    got = {(r.game_id, r.team): (r.elo_before, r.elo_after) for r in elo_ratings(games).collect()}
+    walked = elo_ratings(games, block_games=block_games).collect()
+    got = {(r.game_id, r.team): (r.elo_before, r.elo_after) for r in walked}
+    assert len(walked) == len(got) == 2 * len({r[0] for r in rows if r[5] == 0 and r[6] is not None and r[7] is not None})
     rating, season_of = {}, {}
     for gid, h, v, day, season, _, hp, vp, _, _ in sorted(rows, key=lambda r: (r[3], r[0])):
         for t in (h, v):
