@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtcast.session import materialize
+
 # The twelve box-score stats that get history features, in feature order.
 HISTORY_STATS = [
     "points",
@@ -128,7 +130,7 @@ def dense_ids(
         .withColumn("_local", F.monotonically_increasing_id())
     )
     # Fix the partitioning and order once, so both uses below agree.
-    ordered = ordered.checkpoint(eager=True)
+    ordered = materialize(ordered)
     counts = ordered.groupBy("_part").agg(
         F.count("*").alias("_n"), F.min("_local").alias("_first")
     )

@@ -360,3 +360,54 @@ def test_lookup_join_broadcasts_only_within_the_bound(spark):
         assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan
         assert sorted(small.collect(), key=str) == sorted(large.collect(), key=str)
         assert small.count() == (3 if how == "inner" else 5)
+
+
+def _iterate_srs(games, tol=1e-12, max_iter=200000):
+    """The rating equations solved the plain way: iterate from the mean margin."""
+    teams = sorted({t for g in games for t in g[:2]})
+    played = {t: [] for t in teams}
+    for home, vis, margin in games:
+        played[home].append((vis, margin))
+        played[vis].append((home, -margin))
+    mov = {t: sum(m for _, m in played[t]) / len(played[t]) for t in teams}
+    r = dict(mov)
+    for _ in range(max_iter):
+        new = {t: sum(m + r[o] for o, m in played[t]) / len(played[t]) for t in teams}
+        mean = sum(new.values()) / len(new)
+        new = {t: v - mean for t, v in new.items()}
+        done = max(abs(new[t] - r[t]) for t in teams) < tol
+        r = new
+        if done:
+            break
+    return mov, r
+
+
+@pytest.mark.parametrize(
+    "games",
+    [
+        # One connected schedule of four made-up teams, some pairs twice.
+        [("A", "B", 5), ("B", "C", -3), ("C", "A", 7), ("A", "D", 2), ("D", "B", 1), ("A", "B", -4)],
+        # Two parts that never meet: a triangle and a triangle plus a pendant team.
+        [("A", "B", 5), ("B", "C", -3), ("C", "A", 7), ("D", "E", 2), ("E", "F", 4), ("F", "D", -6),
+         ("F", "G", 3)],
+    ],
+)
+def test_srs_solve_equals_the_iteration(games):
+    import pandas as pd
+
+    from courtcast.operators.ratings import srs_solver
+
+    rows = {}
+    for home, vis, margin in games:
+        for team, opp, m in ((home, vis, margin), (vis, home, -margin)):
+            g, s = rows.get((team, opp), (0, 0.0))
+            rows[(team, opp)] = (g + 1, s + m)
+    pdf = pd.DataFrame(
+        [(t, o, 2016, g, s) for (t, o), (g, s) in rows.items()],
+        columns=["team", "opponent", "season", "games", "margin"],
+    )
+    got = srs_solver()(pdf).set_index("team")
+    mov, want = _iterate_srs(games)
+    for team in want:
+        assert math.isclose(got.loc[team, "mov"], mov[team], abs_tol=1e-9)
+        assert math.isclose(got.loc[team, "rating"], want[team], abs_tol=1e-7)
