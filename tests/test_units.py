@@ -255,7 +255,8 @@ def test_srs_is_a_fixed_point(spark):
             assert math.isclose(ratings[(t, season)].rating, sum(terms) / len(terms), abs_tol=1e-6)
 
 
-def test_similar_players_equals_brute_force(spark):
+@pytest.mark.parametrize("hot_rows,block_rows", [(1_000_000, 1_000_000), (10, 12)])
+def test_similar_players_equals_brute_force(spark, hot_rows, block_rows):
     from courtcast.jobs.players import SEASON_MEAN_STATS
     from courtcast.jobs.styles import top_cosine_neighbours
 
@@ -267,7 +268,8 @@ def test_similar_players_equals_brute_force(spark):
     rows.append(("zero", 2016, *[0.0] * len(SEASON_MEAN_STATS)))
     schema = "name string, season int, " + ", ".join(f"{s} double" for s in SEASON_MEAN_STATS)
     prof = spark.createDataFrame(rows, schema)
-    got = {(r.name, r.season, r.rank): (r.other, r.similarity) for r in top_cosine_neighbours(prof, SEASON_MEAN_STATS).collect()}
+    found = top_cosine_neighbours(prof, SEASON_MEAN_STATS, hot_rows=hot_rows, block_rows=block_rows)
+    got = {(r.name, r.season, r.rank): (r.other, r.similarity) for r in found.collect()}
 
     def cos(a, b):
         na, nb = math.sqrt(sum(x * x for x in a)), math.sqrt(sum(x * x for x in b))
