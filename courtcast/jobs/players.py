@@ -12,6 +12,7 @@ from courtcast.functions.scoring import fantasy_score
 from courtcast.jobs.sql import CLEAN_BOX_SCORES_CTE, NORMED_BOX_SCORES_CTE, score_sql
 from courtcast.operators.cleaning import clean_box_scores
 from courtcast.operators.history import dense_ids, lag_columns, trailing_means
+from courtcast.operators.lookups import join_lookup
 from courtcast.operators.sequences import (
     DEFAULT_BLOCK_ROWS,
     DEFAULT_HOT_ROWS,
@@ -313,10 +314,15 @@ FROM l GROUP BY name, season
 
 
 def minutes_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each box score's share of its team's recorded minutes in the game."""
+    """Each box score's share of its team's recorded minutes in the game.
+
+    Team totals come from an aggregate (combined on the map side) and are
+    joined back as a lookup of one row per team and date, so a team-day with
+    a huge number of rows is never gathered into one task.
+    """
     df = clean_rows(spark, tables_dir)
-    team_minutes = F.sum("minutes").over(Window.partitionBy("team", "game_date"))
-    return df.withColumn("team_minutes", team_minutes).select(
+    totals = df.groupBy("team", "game_date").agg(F.sum("minutes").alias("team_minutes"))
+    return join_lookup(df, totals, ["team", "game_date"]).select(
         "log_id",
         "team_minutes",
         F.when(F.col("team_minutes") != 0, F.col("minutes") / F.col("team_minutes")).alias("share"),
