@@ -255,8 +255,15 @@ def slate_form(
         "season",
         fantasy_score().alias("score"),
     )
-    # Only players on a slate need a timeline; the semi-join also keeps the
-    # blank-name rows, which match no slate player, out of the name window.
+    # A blank name is one identity holding a large share of all box scores,
+    # so it never enters the per-name window; entries whose name is blank
+    # take the bounded path of ``_blank_entry_form``.
+    named = F.col("name") != ""
+    blank_out = _blank_entry_form(
+        entries.filter(~named), history.filter(~named), form_games, season
+    )
+    entries = entries.filter(named)
+    # Only players on a slate need a timeline.
     history = history.join(entries.select("name").distinct(), "name", "left_semi")
     markers = entries.select(
         "entry_id", "salary", "fppg", "slate_date", "name",
@@ -284,11 +291,62 @@ def slate_form(
         "form",
         F.when(F.col("_game_no") > 0, F.avg("score").over(recent)),
     )
-    return with_form.filter(F.col("entry_id").isNotNull()).select(
+    named_out = with_form.filter(F.col("entry_id").isNotNull()).select(
         "entry_id", "name", "salary", "fppg",
         F.col("_season_games").cast("bigint").alias("season_games"),
         "form",
     )
+    return named_out.unionByName(blank_out)
+
+
+def _blank_entry_form(
+    entries: DataFrame, history: DataFrame, form_games: int, season: int
+) -> DataFrame:
+    """Season games and recent form of slate entries whose name is blank.
+
+    The blank name's games are reduced per date first: the ``form_games``
+    latest games of each date (a window-group limit, combined on the map
+    side) and the count of season games per date.  Any entry's last
+    ``form_games`` games before its date are among those per-date leaders,
+    so each entry meets at most ``form_games`` rows per earlier date,
+    however many blank-name games there are.
+    """
+    latest = (
+        history.withColumn(
+            "_r", F.row_number().over(Window.partitionBy("slate_date").orderBy(F.col("log_id").desc()))
+        )
+        .filter(F.col("_r") <= form_games)
+        .select(F.col("slate_date").alias("_day"), "log_id", "score")
+    )
+    counts = (
+        history.filter(F.col("season") == season)
+        .groupBy(F.col("slate_date").alias("_day"))
+        .agg(F.count("*").alias("_n"))
+    )
+    keys = entries.select("entry_id", "slate_date")
+    before = F.col("_day") < F.col("slate_date")
+    recent = (
+        keys.join(latest, before)
+        .withColumn(
+            "_k",
+            F.row_number().over(
+                Window.partitionBy("entry_id").orderBy(F.col("_day").desc(), F.col("log_id").desc())
+            ),
+        )
+        .filter(F.col("_k") <= form_games)
+        .groupBy("entry_id")
+        .agg(F.avg("score").alias("form"))
+    )
+    season_games = keys.join(counts, before).groupBy("entry_id").agg(F.sum("_n").alias("_season_games"))
+    return (
+        entries.join(recent, "entry_id", "left")
+        .join(season_games, "entry_id", "left")
+        .select(
+            "entry_id", "name", "salary", "fppg",
+            F.coalesce(F.col("_season_games"), F.lit(0)).cast("bigint").alias("season_games"),
+            "form",
+        )
+    )
 
 
 def slate_history_match(spark: SparkSession, tables_dir: str, aliases=None) -> DataFrame:
