@@ -19,6 +19,7 @@ from courtcast.operators.sequences import (
     hot_keys,
     sequence_windows,
 )
+from courtcast.session import materialize
 from courtcast.sources.tables import read_table
 
 # The twelve stats in the order the per-season mean table lists them.
@@ -320,7 +321,9 @@ def minutes_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined back as a lookup of one row per team and date, so a team-day with
     a huge number of rows is never gathered into one task.
     """
-    df = clean_rows(spark, tables_dir)
+    # The cleaned rows feed the totals, their size check and the join back:
+    # store the four needed columns once rather than cleaning three times.
+    df = materialize(clean_rows(spark, tables_dir).select("log_id", "team", "game_date", "minutes"))
     totals = df.groupBy("team", "game_date").agg(F.sum("minutes").alias("team_minutes"))
     return join_lookup(df, totals, ["team", "game_date"]).select(
         "log_id",
