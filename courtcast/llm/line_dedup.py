@@ -9,12 +9,14 @@ BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def line_key(line: Column) -> Column:
-    """The line without ASCII white space at its ends and with A-Z in lower case."""
-    bare = F.btrim(line, F.lit(BLANKS))
+def line_keys(lines: Column) -> Column:
+    """The lines without ASCII white space at their ends and with A-Z in lower case."""
     # lower() does the same on plain ASCII text, and is much faster.
-    return F.when(F.octet_length(bare) == F.char_length(bare), F.lower(bare)).otherwise(
-        F.translate(bare, UPPER, LOWER)
+    return F.transform(
+        F.transform(lines, lambda line: F.btrim(line, F.lit(BLANKS))),
+        lambda bare: F.when(F.octet_length(bare) == F.char_length(bare), F.lower(bare)).otherwise(
+            F.translate(bare, UPPER, LOWER)
+        ),
     )
 
 
@@ -44,7 +46,7 @@ def drop_shared_lines(
 ) -> DataFrame:
     """``df`` with shared lines removed from ``text``, plus n_lines and n_dropped.
 
-    Lines are compared by ``line_key``.  A key of at least ``min_chars`` code
+    Lines are compared by ``line_keys``.  A key of at least ``min_chars`` code
     points that at least ``min_documents`` documents hold stays only in the
     smallest document id that holds it, there at all its places.  n_lines
     counts the lines before.
@@ -58,13 +60,12 @@ def drop_shared_lines(
     docs = df.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).alias("id"),
         F.xxhash64(whole).alias("version"),
-        F.transform(
-            lines,
-            lambda line: F.when(F.char_length(F.btrim(line, F.lit(BLANKS))) >= min_chars, key_hash(line_key(line))),
-        ).alias("keys"),
+        F.transform(line_keys(lines), lambda k: F.when(F.char_length(k) >= min_chars, key_hash(k))).alias("keys"),
     )
+    # The outer form keeps Spark from testing the arrays first, which would
+    # compute all keys twice.
     shared = (
-        docs.select("id", F.explode(F.array_distinct("keys")).alias("key"))
+        docs.select("id", F.explode_outer(F.array_distinct("keys")).alias("key"))
         .where("key is not null")
         .groupBy("key.h1", "key.h2")
         .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("documents"))
@@ -72,7 +73,7 @@ def drop_shared_lines(
         .select("h1", "h2", "first")
     )
     dropped = (
-        docs.select("id", "version", F.posexplode("keys").alias("at", "key"))
+        docs.select("id", "version", F.posexplode_outer("keys").alias("at", "key"))
         .where("key is not null")
         .select("id", "version", "at", "key.h1", "key.h2")
         .join(shared, ["h1", "h2"])
