@@ -74,11 +74,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def materialize(df):
-    """Checkpoint ``df`` into the shared folder and return the stored copy.
+    """Write ``df`` into the shared folder and return the stored table.
 
     Used where one intermediate result feeds several branches of a plan, so
     it is computed once, and where a long lineage should not be replayed
-    when an executor is lost.
+    when an executor is lost.  Each reader loads only the columns it needs,
+    and joins know the table's size.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
