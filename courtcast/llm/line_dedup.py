@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.session import materialize
+
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -63,8 +65,9 @@ def drop_shared_lines(
         F.transform(line_keys(lines), lambda k: F.when(F.char_length(k) >= min_chars, key_hash(k))).alias("keys"),
     )
     # The outer form keeps Spark from testing the arrays first, which would
-    # compute all keys twice.
-    shared = (
+    # compute all keys twice.  The result is stored, as Spark can split a very
+    # common line's rows in the join below only if neither side is an aggregate.
+    shared = materialize(
         docs.select("id", F.explode_outer(F.array_distinct("keys")).alias("key"))
         .where("key is not null")
         .groupBy("key.h1", "key.h2")
