@@ -1,14 +1,20 @@
 """Byte-level BPE encoding over a trie of words, and decoding.
 
 The encoding of a prefix is its last token after the encoding of what stands
-before that token.  So each trie node needs only its last token and the node
-where that token begins.  Distinct words go into the trie in sorted order,
-which walks it depth first; a prefix that words share is encoded once.
+before that token.  So each node of the trie needs only its last token and the
+byte at which that token begins.
+
+The trie of a batch is its distinct words in sorted order, each adding the nodes
+beyond the prefix that it shares with the word before.  Going through them walks
+the trie depth first, with only the current branch's nodes in memory, and
+encodes each shared prefix once.
 """
 
 from __future__ import annotations
 
 import json
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,9 +27,8 @@ from courtcast.llm.batches import add_columns
 
 # How byte-level BPE cuts a text into words before merging.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Bounds of what a Python worker keeps between batches.
-MAX_NODES = 1_500_000
-MAX_STORED_WORDS = 400_000
+# Encodings of words that a Python worker keeps between batches.
+MAX_STORED_WORDS = 1_000_000
 
 
 def printable_bytes() -> dict[str, int]:
@@ -35,7 +40,7 @@ def printable_bytes() -> dict[str, int]:
 
 @dataclass
 class Vocabulary:
-    """Tokens, their merge ranks, and the trie grown so far."""
+    """Tokens, their merge ranks, and encodings of words seen so far."""
 
     token_bytes: list[bytes]  # by id
     ids: dict[bytes, int]  # of ordinary tokens
@@ -47,14 +52,8 @@ class Vocabulary:
         self.special = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self.specials, key=len, reverse=True))) + ")"
         ) if self.specials else None
-        self.follows: dict[tuple[int, int], bool] = {}
-        self.clear()
-
-    def clear(self) -> None:
-        self.children: dict[int, int] = {}
-        self.last = [-1]  # last token of the prefix that ends in a node
-        self.before = [0]  # node where that token begins
-        self.words: dict[str, list[int]] = {}
+        self.follows: dict[int, bool] = {}
+        self.words: dict[str, bytes] = {}  # packed token ids
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -83,59 +82,64 @@ class Vocabulary:
 
     def can_follow(self, left: int, right: int) -> bool:
         """Whether merging leaves these two neighbouring tokens as they are."""
-        if (known := self.follows.get((left, right))) is None:
+        pair = left << 32 | right
+        if (known := self.follows.get(pair)) is None:
             a, b = self.token_bytes[left], self.token_bytes[right]
-            known = self.follows[left, right] = self.merge(a + b) == [a, b]
+            known = self.follows[pair] = self.merge(a + b) == [a, b]
         return known
 
-    def insert(self, word: bytes) -> int:
-        """The word's node; gives each new node its last token."""
-        node, path = 0, [0]
-        for end in range(1, len(word) + 1):
-            key = node << 8 | word[end - 1]
-            child = self.children.get(key)
-            if child is None:
-                child = self.children[key] = len(self.last)
-                start = end - 1
-                while start >= 0 and (piece := word[start:end]) in self.endings:
-                    token = self.ids.get(piece)
-                    if token is not None and (start == 0 or self.can_follow(self.last[path[start]], token)):
-                        break
-                    start -= 1
-                else:
-                    raise ValueError(f"no token ends {word[:end]!r}; the vocabulary lacks single bytes")
-                self.last.append(token)
-                self.before.append(path[start])
-            node = child
-            path.append(node)
-        return node
-
-    def tokens_to(self, node: int) -> list[int]:
-        out = []
-        while node:
-            out.append(self.last[node])
-            node = self.before[node]
-        return out[::-1]
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        if len(self.last) > MAX_NODES or len(self.words) > MAX_STORED_WORDS:
-            self.clear()
+    def last_token(self, word: bytes, end: int, last: list[int]) -> tuple[int, int]:
+        """The last token of ``word[:end]`` and its first byte; ``last`` has those of shorter prefixes.
+
+        Only one token that ends there can follow what stands before it.
+        """
+        start = end - 1
+        while start >= 0 and (piece := word[start:end]) in self.endings:
+            token = self.ids.get(piece)
+            if token is not None and (start == 0 or self.can_follow(last[start], token)):
+                return token, start
+            start -= 1
+        raise ValueError(f"no token ends {word[:end]!r}; the vocabulary lacks single bytes")
+
+    def walk(self, words: list[bytes]) -> Iterator[bytes]:
+        """Packed token ids of each of the sorted ``words``."""
+        last, starts, before = [-1], [0], b""  # nodes of the current branch, the root first
+        token_of, follows = self.ids.get, self.follows.get
+        for word in words:
+            shared, most = 0, min(len(word), len(before))
+            while shared < most and word[shared] == before[shared]:
+                shared += 1
+            del last[shared + 1:], starts[shared + 1:]
+            for end in range(shared + 1, len(word) + 1):
+                # Most often the last token of the shorter prefix gets longer.
+                start = starts[-1]
+                token = token_of(word[start:end])
+                if token is None or start and not follows(last[start] << 32 | token):
+                    token, start = self.last_token(word, end, last)
+                last.append(token)
+                starts.append(start)
+            ids, end = [], len(word)
+            while end:
+                ids.append(last[end])
+                end = starts[end]
+            yield array("i", ids[::-1]).tobytes()
+            before = word
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Token ids of each text, packed as 32-bit numbers."""
+        if len(self.words) > MAX_STORED_WORDS:
+            self.words.clear()
         cut = []
         for text in texts:
             if self.special and text and self.special.search(text):
                 parts = self.special.split(text)
                 cut.append([w for i, p in enumerate(parts) for w in ([p] if i % 2 else WORD.findall(p))])
-                self.words.update((p, [self.specials[p]]) for p in parts[1::2])
+                self.words.update((p, array("i", [self.specials[p]]).tobytes()) for p in parts[1::2])
             else:
                 cut.append(WORD.findall(text or ""))
-        for word in sorted(set().union(*cut).difference(self.words)):
-            self.words[word] = self.tokens_to(self.insert(word.encode()))
-        return [np.array([i for w in c for i in self.words[w]], np.int32) for c in cut]
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of token ids; bytes that are no valid text become U+FFFD."""
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+        new = sorted(set().union(*cut).difference(self.words))  # the same order as that of their bytes
+        self.words.update(zip(new, self.walk([w.encode() for w in new]), strict=True))
+        return [b"".join(map(self.words.__getitem__, c)) for c in cut]
 
 
 def encode(df: DataFrame, vocabulary_file: str, text: str = "text", out: str = "token_ids") -> DataFrame:
@@ -148,18 +152,22 @@ def encode(df: DataFrame, vocabulary_file: str, text: str = "text", out: str = "
     vocabulary = df.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary_file))
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        ids = vocabulary.value.encode(texts.to_pylist())
-        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))]
+        packed = vocabulary.value.encode(texts.to_pylist())
+        ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
+        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))]
 
     return add_columns(df, text, [T.StructField(out, T.ArrayType(T.IntegerType()))], compute)
 
 
 def decode(df: DataFrame, vocabulary_file: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
-    """``df`` with the text that each array of token ids stands for; null gives empty text."""
-    vocabulary = df.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary_file))
+    """``df`` with the text that each array of token ids stands for; null gives empty text.
+
+    Bytes that are no valid text become U+FFFD.
+    """
+    tokens = df.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary_file).token_bytes)
 
     def compute(arrays: pa.Array) -> list[pa.Array]:
-        return [pa.array([vocabulary.value.decode(a or []) for a in arrays.to_pylist()], pa.string())]
+        of = tokens.value.__getitem__
+        return [pa.array([b"".join(map(of, a or ())).decode("utf-8", "replace") for a in arrays.to_pylist()], pa.string())]
 
     return add_columns(df, ids, [T.StructField(out, T.StringType())], compute)
