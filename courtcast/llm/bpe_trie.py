@@ -16,9 +16,11 @@ import json
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -168,6 +170,9 @@ def decode(df: DataFrame, vocabulary_file: str, ids: str = "token_ids", out: str
 
     def compute(arrays: pa.Array) -> list[pa.Array]:
         of = tokens.value.__getitem__
-        return [pa.array([b"".join(map(of, a or ())).decode("utf-8", "replace") for a in arrays.to_pylist()], pa.string())]
+        flat = arrays.flatten().to_numpy().tolist()
+        ends = np.cumsum([0, *pc.list_value_length(arrays).fill_null(0).to_pylist()]).tolist()
+        texts = [b"".join(map(of, flat[a:b])).decode("utf-8", "replace") for a, b in pairwise(ends)]
+        return [pa.array(texts, pa.string())]
 
     return add_columns(df, ids, [T.StructField(out, T.StringType())], compute)
