@@ -14,6 +14,8 @@ of the paragraphs that two texts share.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,26 +25,25 @@ ONE_EACH = sum(1 << LANE_BITS * i for i in range(LANES))
 MODULUS_MASK = (1 << LANE_BITS * LANES) - 1  # sums are modulo 2**60
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed only once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def fingerprint(text: Column) -> Column:
     """Array of 41 numbers; all zero for a null or empty text."""
     parts = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: p != "")
+    hashes = F.transform(parts, lambda p: F.struct(F.xxhash64(p).alias("h1"), F.xxhash64(F.lit(1), p).alias("h2")))
 
-    def sums(hashes: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(LANE_BITS - 1)),
-            lambda shift: F.aggregate(
-                hashes,
-                F.lit(0).cast("long"),
-                lambda total, h: (total + F.call_function("shiftrightunsigned", h, shift).bitwiseAND(F.lit(ONE_EACH)))
-                .bitwiseAND(F.lit(MODULUS_MASK)),
-            ),
-        )
-
-    return F.concat(
-        F.array(F.size(parts).cast("long")),
-        sums(F.transform(parts, lambda p: F.xxhash64(p))),
-        sums(F.transform(parts, lambda p: F.xxhash64(F.lit(1), p))),
-    )
+    def total(hashes: Column, shift: int) -> Column:
+        lanes_of = lambda h: F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(ONE_EACH))
+        add = lambda sum_, h: (sum_ + lanes_of(h)).bitwiseAND(F.lit(MODULUS_MASK))
+        return F.aggregate(hashes, F.lit(0).cast("long"), add)
+
+    return bound(hashes, lambda both: F.concat(
+        F.array(F.size(both).cast("long")),
+        *[bound(both[name], lambda h: F.array(*[total(h, k) for k in range(LANE_BITS)])) for name in ("h1", "h2")],
+    ))
 
 
 def added(left: Column, right: Column) -> Column:
@@ -73,13 +74,15 @@ def product(left: Column, right: Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
 
 
-def likeness(left: Column, right: Column, left_lanes: Column | None = None) -> Column:
+def likeness(left: Column, right: Column) -> Column:
     """0 to 1: cosine of two fingerprints, about the share of paragraphs in common.
 
     Equal fingerprints give 1, those of two empty texts too; an empty text and
     another give 0.
     """
-    a, b = lanes(left) if left_lanes is None else left_lanes, lanes(right)
-    length = F.sqrt(product(a, a) * product(b, b))
-    cosine = F.when(length > 0, product(a, b) / length).otherwise(0.0)
-    return F.when(left == right, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), cosine)))
+    def cosine(a: Column, b: Column) -> Column:
+        length = F.sqrt(product(a, a) * product(b, b))
+        return F.when(length > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), product(a, b) / length))).otherwise(0.0)
+
+    measured = bound(lanes(left), lambda a: bound(lanes(right), lambda b: cosine(a, b)))
+    return F.when(left == right, 1.0).otherwise(measured)

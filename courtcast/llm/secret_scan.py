@@ -79,13 +79,19 @@ class RandomnessModel:
     weights: tuple[float, ...]
 
     @classmethod
-    def train(cls, random: DataFrame, ordinary: DataFrame, smoothing: float = 0.5) -> RandomnessModel:
+    def train(cls, random: DataFrame, ordinary: DataFrame, smoothing: float = 5.0) -> RandomnessModel:
         """From labelled samples, each with a column ``string``.
 
-        A table without strings gives a uniform model.
+        After a character that a sample hardly has, the next one is expected as
+        often as it occurs overall; ``smoothing`` is the weight of that, in
+        characters.  A table without strings gives a uniform model.
         """
-        logs = [np.log((c + smoothing) / (c + smoothing).sum(axis=1, keepdims=True)) for c in map(pair_counts, (random, ordinary))]
-        return cls(tuple((logs[0] - logs[1]).round(4).ravel().tolist()))
+        def logs(counts: np.ndarray) -> np.ndarray:
+            overall = (counts.sum(axis=0) + 0.5) / (counts.sum() + 0.5 * len(ALPHABET))
+            return np.log((counts + smoothing * overall) / (counts.sum(axis=1, keepdims=True) + smoothing))
+
+        weights = logs(pair_counts(random)) - logs(pair_counts(ordinary))
+        return cls(tuple(weights.round(4).ravel().tolist()))
 
     def score(self, string: Column) -> Column:
         """Log-likelihood ratio of a string over the alphabet; above 0 speaks for random."""
@@ -101,15 +107,17 @@ class RandomnessModel:
 def labelled_samples(df: DataFrame, doc_id: str, text: str, documents: int = 10_000) -> tuple[DataFrame, DataFrame]:
     """Random strings and ordinary ones for training, from at most ``documents`` rows.
 
-    Secrets in known forms are the random strings; words and identifiers of the
-    same texts, with those secrets taken out, are the ordinary ones.  The rows
+    The random strings are secrets in known forms and one encoded digest for
+    each text; words and identifiers of the same texts, with those secrets taken
+    out, are the ordinary ones.  The rows
     are those of smallest hash, so they are the same in each run.
     """
     order = F.xxhash64(F.col(doc_id).cast("string"))
     chosen = df.select(F.col(doc_id).alias("id")).orderBy(order, doc_id).limit(documents).distinct()
     texts = df.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
     found = F.concat(*[F.regexp_extract_all("text", F.lit(p), F.lit(g)) for p, g, _ in FORMS.values()])
-    random = texts.select(F.explode(found).alias("string")).where(F.char_length("string") >= 12)
+    digest = F.rtrim(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))), F.lit("="))
+    random = texts.select(F.explode(F.concat(found, F.array(digest))).alias("string")).where(F.char_length("string") >= 12)
     rest = F.regexp_replace("text", "|".join(f"(?:{p})" for p, _, _ in reversed(FORMS.values())), " ")
     ordinary = texts.select(F.explode(F.regexp_extract_all(rest, F.lit(STRINGS % 8), F.lit(0))).alias("string"))
     return random, ordinary
