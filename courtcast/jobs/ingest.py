@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,18 +42,26 @@ GAME_COLUMNS = [f.name for f in GAMES.fields]
 def ingest_player_games(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean box-score table, written partitioned by season.
 
+    Each run writes a new folder below ``out_dir`` and lists it in ``runs``
+    last, so runs can be repeated, and one that stopped leaves no trace there;
+    the latest one listed holds the table.
+
     Null names go to a quarantine table beside it.  The output has one row
     per kept source row, ``game_date`` as a date, and is a fixed point:
     cleaning it again changes nothing.
     """
     raw = read_table(spark, tables_dir, "player_games")
-    target = out_dir or scratch_path(spark, "box_scores")
+    root = out_dir or scratch_path(spark, "box_scores")
+    target = f"{root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
     write_table(quarantined_box_scores(raw), f"{target}/quarantine")
     clean = clean_box_scores(raw).withColumn("game_date", yyyymmdd_to_date("game_date"))
-    return write_and_reload(
+    table = write_and_reload(
         spark, clean.select(*BOX_SCORE_COLUMNS), f"{target}/clean", "box_scores",
-        partition_by=["season"], cluster_by=["season", "game_date"],
+        partition_by=["season"], cluster_by=["season", "game_date", "log_id"],
     )
+    run = spark.range(1).select(F.lit(target).alias("folder"), F.current_timestamp().alias("finished_at"))
+    run.write.mode("append").parquet(f"{root.rstrip('/')}/runs")
+    return table
 
 
 INGEST_PLAYER_GAMES_SQL = f"""

@@ -119,6 +119,9 @@ def read_csv(
         spark.read.option("header", True)
         .option("enforceSchema", True)
         .option("emptyValue", EMPTY_MARK)
+        # Quotes within a quoted field are doubled, and it may hold line breaks.
+        .option("escape", '"')
+        .option("multiLine", True)
         .schema(text_schema)
     )
     if null_value is not None:

@@ -230,7 +230,7 @@ def test_elo_matches_a_plain_walk(spark, block_games):
         for t in (h, v):
             if t not in rating:
                 rating[t] = 1500.0
-            elif season_of[t] != season:
+            for _ in range(season - season_of.get(t, season)):
                 rating[t] = 0.75 * rating[t] + 375
             season_of[t] = season
         e = 1 / (1 + 10 ** ((rating[v] - rating[h] - 100) / 400))
