@@ -24,7 +24,8 @@ from courtcast.operators.cleaning import (
     slate_with_names,
 )
 from courtcast.operators.matchups import season_ratings, unmatched_ratings
-from courtcast.session import scratch_path
+from courtcast.session import scratch_path, table_path
+from courtcast.sources.delivered import load_files
 from courtcast.sources.schemas import GAMES
 from courtcast.sources.sinks import write_and_reload, write_table
 from courtcast.sources.tables import read_table
@@ -275,3 +276,9 @@ REGULAR_SEASON_GAMES_SQL = f"""
 WITH {DISTINCT_GAMES_CTE}
 SELECT game_id, team, o_team, game_date, season, playoffs FROM g WHERE playoffs = 0
 """
+
+
+def load_source_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One typed table per source from delivered CSV files, and a report of their columns."""
+    files = spark.read.parquet(table_path(tables_dir, "source_files"))
+    return load_files(files, out_dir or scratch_path(spark, "sources"))
