@@ -27,6 +27,7 @@ from courtcast.operators.matchups import (
     game_context,
     season_ratings,
 )
+from courtcast.session import materialize
 from courtcast.sources.tables import read_table
 
 GAME_SIDE_INPUT = [
@@ -232,120 +233,50 @@ def slate_form(
 ) -> DataFrame:
     """Per available slate entry: season games and recent form before its date.
 
-    Slate entries are placed as marker rows on their player's box-score
-    timeline, sorted before any game of the same date.  Running counts over
-    that timeline give, in one window pass partitioned by name, the number of
-    season games before each marker and the rolling mean score of the last
-    ``form_games`` games before it -- an as-of join without pairing each
-    entry with its player's whole history.
+    Box scores are reduced per name and date first, to the ``form_games`` latest
+    rows and the number of season games.  A name then has a few rows per day
+    of the calendar, however many box scores share it (the blank name has a
+    large part of all).  Slate entries join that timeline as marker rows,
+    before any game of the same date, and running windows over it give the
+    season games and the mean score of the last ``form_games`` games before
+    each marker.
     """
     slate = read_table(spark, tables_dir, "slate")
     teams = read_table(spark, tables_dir, "teams", ["team_code", "team"])
     entries = available_slate(slate, teams).select(
-        "entry_id", "salary", "fppg", "slate_date",
+        "entry_id", "salary", "fppg", F.col("slate_date").alias("day"),
         norm_name(full_name(), aliases).alias("name"),
     )
-    history = clean_rows(spark, tables_dir).select(
-        F.lit(None).cast("string").alias("entry_id"),
-        F.lit(None).cast("int").alias("salary"),
-        F.lit(None).cast("double").alias("fppg"),
-        F.col("game_date").alias("slate_date"),
-        norm_name("name", aliases).alias("name"),
-        "log_id",
-        "season",
-        fantasy_score().alias("score"),
-    )
-    # A blank name is one identity holding a large share of all box scores,
-    # so it never enters the per-name window; entries whose name is blank
-    # take the bounded path of ``_blank_entry_form``.
-    named = F.col("name") != ""
-    blank_out = _blank_entry_form(
-        entries.filter(~named), history.filter(~named), form_games, season
+    history = materialize(
+        clean_rows(spark, tables_dir)
+        .select(
+            norm_name("name", aliases).alias("name"), F.col("game_date").alias("day"),
+            "log_id", "season", fantasy_score().alias("score"),
+        )
+        .join(entries.select("name").distinct(), "name", "left_semi")
     )
-    entries = entries.filter(named)
-    # Only players on a slate need a timeline.
-    history = history.join(entries.select("name").distinct(), "name", "left_semi")
-    markers = entries.select(
-        "entry_id", "salary", "fppg", "slate_date", "name",
-        F.lit(None).cast("bigint").alias("log_id"),
-        F.lit(None).cast("int").alias("season"),
-        F.lit(None).cast("double").alias("score"),
+    latest = Window.partitionBy("name", "day").orderBy(F.desc("log_id"))
+    games = (
+        history.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") <= form_games)
+        .select("name", "day", "log_id", "score", F.lit(1).alias("_game"))
     )
-    timeline = history.unionByName(markers).withColumn(
-        "_is_game", F.col("entry_id").isNull().cast("int")
+    counts = history.filter(F.col("season") == season).groupBy("name", "day").agg(
+        F.count("*").alias("_season_rows")
     )
-    order = [F.col("slate_date"), F.col("_is_game"), F.col("log_id"), F.col("entry_id")]
+    timeline = entries.unionByName(games, allowMissingColumns=True).unionByName(counts, allowMissingColumns=True)
+    order = [F.col("day"), F.col("entry_id").isNull(), F.col("log_id"), F.col("entry_id")]
     upto = Window.partitionBy("name").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     numbered = timeline.withColumns(
         {
-            "_game_no": F.sum("_is_game").over(upto),
-            "_season_games": F.sum(
-                F.when((F.col("_is_game") == 1) & (F.col("season") == season), 1).otherwise(0)
-            ).over(upto),
+            "_game_no": F.coalesce(F.sum("_game").over(upto), F.lit(0)),
+            "season_games": F.coalesce(F.sum("_season_rows").over(upto), F.lit(0)),
         }
     )
-    recent = (
-        Window.partitionBy("name").orderBy("_game_no").rangeBetween(-(form_games - 1), 0)
-    )
-    with_form = numbered.withColumn(
-        "form",
-        F.when(F.col("_game_no") > 0, F.avg("score").over(recent)),
-    )
-    named_out = with_form.filter(F.col("entry_id").isNotNull()).select(
-        "entry_id", "name", "salary", "fppg",
-        F.col("_season_games").cast("bigint").alias("season_games"),
-        "form",
-    )
-    return named_out.unionByName(blank_out)
-
-
-def _blank_entry_form(
-    entries: DataFrame, history: DataFrame, form_games: int, season: int
-) -> DataFrame:
-    """Season games and recent form of slate entries whose name is blank.
-
-    The blank name's games are reduced per date first: the ``form_games``
-    latest games of each date (a window-group limit, combined on the map
-    side) and the count of season games per date.  Any entry's last
-    ``form_games`` games before its date are among those per-date leaders,
-    so each entry meets at most ``form_games`` rows per earlier date,
-    however many blank-name games there are.
-    """
-    latest = (
-        history.withColumn(
-            "_r", F.row_number().over(Window.partitionBy("slate_date").orderBy(F.col("log_id").desc()))
-        )
-        .filter(F.col("_r") <= form_games)
-        .select(F.col("slate_date").alias("_day"), "log_id", "score")
-    )
-    counts = (
-        history.filter(F.col("season") == season)
-        .groupBy(F.col("slate_date").alias("_day"))
-        .agg(F.count("*").alias("_n"))
-    )
-    keys = entries.select("entry_id", "slate_date")
-    before = F.col("_day") < F.col("slate_date")
-    recent = (
-        keys.join(latest, before)
-        .withColumn(
-            "_k",
-            F.row_number().over(
-                Window.partitionBy("entry_id").orderBy(F.col("_day").desc(), F.col("log_id").desc())
-            ),
-        )
-        .filter(F.col("_k") <= form_games)
-        .groupBy("entry_id")
-        .agg(F.avg("score").alias("form"))
-    )
-    season_games = keys.join(counts, before).groupBy("entry_id").agg(F.sum("_n").alias("_season_games"))
+    recent = Window.partitionBy("name").orderBy("_game_no").rangeBetween(-(form_games - 1), 0)
     return (
-        entries.join(recent, "entry_id", "left")
-        .join(season_games, "entry_id", "left")
-        .select(
-            "entry_id", "name", "salary", "fppg",
-            F.coalesce(F.col("_season_games"), F.lit(0)).cast("bigint").alias("season_games"),
-            "form",
-        )
+        numbered.withColumn("form", F.when(F.col("_game_no") > 0, F.avg("score").over(recent)))
+        .filter(F.col("entry_id").isNotNull())
+        .select("entry_id", "name", "salary", "fppg", "season_games", "form")
     )
 
 

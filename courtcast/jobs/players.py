@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtcast.functions.dates import yyyymmdd_to_date
 from courtcast.functions.names import norm_name
 from courtcast.functions.scoring import fantasy_score
 from courtcast.jobs.sql import CLEAN_BOX_SCORES_CTE, NORMED_BOX_SCORES_CTE, score_sql
@@ -400,18 +401,26 @@ SELECT game_date, CAST(rank AS INTEGER) AS rank, log_id, name, score FROM r WHER
 
 
 def rolling_form_30_days(spark: SparkSession, tables_dir: str, days: int = 30, aliases=None) -> DataFrame:
-    """Rows and mean score of each player's games in the ``days`` days before each game."""
-    df = normed_rows(spark, tables_dir, aliases, drop_blank=True)
-    from courtcast.functions.dates import yyyymmdd_to_date
+    """Rows and mean score of each player's games in the ``days`` days before each game.
 
+    Games are summed per name and date first, so the window over a name has one
+    row per day of the calendar.
+    """
+    rows = materialize(
+        normed_rows(spark, tables_dir, aliases, drop_blank=True).select("log_id", "name", "game_date", "score")
+    )
+    daily = rows.groupBy("name", "game_date").agg(
+        F.count("*").alias("_rows"), F.count("score").alias("_scored"), F.sum("score").alias("_sum")
+    )
     day = F.unix_date(yyyymmdd_to_date("game_date"))
-    w = Window.partitionBy("name").orderBy("_day").rangeBetween(-days, -1)
-    return df.withColumn("_day", day).select(
-        "log_id",
+    w = Window.partitionBy("name").orderBy(day).rangeBetween(-days, -1)
+    before = daily.select(
         "name",
-        F.count("*").over(w).alias("n_window"),
-        F.avg("score").over(w).alias("form_30d"),
+        "game_date",
+        F.coalesce(F.sum("_rows").over(w), F.lit(0)).alias("n_window"),
+        (F.sum("_sum").over(w) / F.nullif(F.sum("_scored").over(w), F.lit(0))).alias("form_30d"),
     )
+    return rows.join(before, ["name", "game_date"]).select("log_id", "name", "n_window", "form_30d")
 
 
 ROLLING_FORM_30_DAYS_SQL = f"""
