@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
-from courtcast.jobs import forecast, ingest, matchups, players, quality, styles, teams
+from courtcast.jobs import forecast, ingest, lineups, matchups, players, quality, styles, teams
 from courtcast.streaming import box_scores as streams
 
 CASES = [
@@ -64,6 +64,7 @@ CASES = [
     (forecast.recent_form, forecast.RECENT_FORM_SQL),
     (forecast.join_losses, forecast.FACT_JOIN_LOSSES_SQL),
     (streams.stream_clean_box_scores_job, streams.STREAM_BOX_SCORES_SQL),
+    (lineups.teammate_correlations, lineups.TEAMMATE_CORRELATIONS_SQL),
     (styles.injury_usage_shift, styles.INJURY_USAGE_SHIFT_SQL),
 ]
 
