@@ -144,21 +144,40 @@ class Vocabulary:
         return [b"".join(map(self.words.__getitem__, c)) for c in cut]
 
 
-def encode(df: DataFrame, vocabulary_file: str, text: str = "text", out: str = "token_ids") -> DataFrame:
+def id_lists(packed: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+def texts_of(arrays: pa.ListArray, token_bytes: list[bytes]) -> pa.Array:
+    of = token_bytes.__getitem__
+    flat = arrays.flatten().to_numpy().tolist()
+    ends = np.cumsum([0, *pc.list_value_length(arrays).fill_null(0).to_pylist()]).tolist()
+    return pa.array([b"".join(map(of, flat[a:b])).decode("utf-8", "replace") for a, b in pairwise(ends)], pa.string())
+
+
+def encode(
+    df: DataFrame, vocabulary_file: str, text: str = "text", out: str = "token_ids", exact: str | None = None
+) -> DataFrame:
     """``df`` with the token ids of each whole text, as array of int.
 
     Equal to the vocabulary's own library without added begin or end tokens.
     Special strings inside a text become their one special token.  Null and
     empty texts have no ids.
+
+    With ``exact``, each text's ids are decoded again in the same pass, and a
+    column of that name tells whether they give the text (null: empty).
     """
     vocabulary = df.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary_file))
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        packed = vocabulary.value.encode(texts.to_pylist())
-        ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))]
+        ids = id_lists(vocabulary.value.encode(texts.to_pylist()))
+        if exact is None:
+            return [ids]
+        return [ids, pc.equal(texts_of(ids, vocabulary.value.token_bytes), texts.fill_null(""))]
 
-    return add_columns(df, text, [T.StructField(out, T.ArrayType(T.IntegerType()))], compute)
+    fields = [T.StructField(out, T.ArrayType(T.IntegerType()))]
+    return add_columns(df, text, fields + ([T.StructField(exact, T.BooleanType())] if exact else []), compute)
 
 
 def decode(df: DataFrame, vocabulary_file: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
@@ -167,12 +186,6 @@ def decode(df: DataFrame, vocabulary_file: str, ids: str = "token_ids", out: str
     Bytes that are no valid text become U+FFFD.
     """
     tokens = df.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary_file).token_bytes)
-
-    def compute(arrays: pa.Array) -> list[pa.Array]:
-        of = tokens.value.__getitem__
-        flat = arrays.flatten().to_numpy().tolist()
-        ends = np.cumsum([0, *pc.list_value_length(arrays).fill_null(0).to_pylist()]).tolist()
-        texts = [b"".join(map(of, flat[a:b])).decode("utf-8", "replace") for a, b in pairwise(ends)]
-        return [pa.array(texts, pa.string())]
-
-    return add_columns(df, ids, [T.StructField(out, T.StringType())], compute)
+    return add_columns(
+        df, ids, [T.StructField(out, T.StringType())], lambda arrays: [texts_of(arrays, tokens.value)]
+    )

@@ -56,6 +56,8 @@ def test_bpe_equals_library_and_decodes(odd):
     for i, text in enumerate(ODD):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert got[i] == (ids, library.decode(ids, skip_special_tokens=False))
+    checked = by_id(bpe_trie.encode(odd, path, exact="exact"), "token_ids", "exact")
+    assert checked == {i: (got[i][0], got[i][1] == (text or "")) for i, text in enumerate(ODD)}
 
 
 def test_shared_lines_stay_in_first_document(spark):
