@@ -35,20 +35,23 @@ def add_columns(
     source: str,
     fields: list[T.StructField],
     compute: Callable[[pa.Array], list[pa.Array]],
+    keep_source: bool = True,
 ) -> DataFrame:
     """``df`` with ``fields`` computed from column ``source``.
 
     ``compute`` gets one slice of the column and returns one array per field.
-    Columns of ``df`` that have a new field's name are replaced.
+    Columns of ``df`` that have a new field's name are replaced.  Without
+    ``keep_source``, the source column isn't sent back.
     """
     kept = df.drop(*[f.name for f in fields if f.name != source])
+    names = [c for c in kept.columns if keep_source or c != source]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, source):
                 arrays = compute(part.column(source))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, *arrays], [*part.schema.names, *[f.name for f in fields]]
+                    [*map(part.column, names), *arrays], [*names, *[f.name for f in fields]]
                 )
 
-    return kept.mapInArrow(run, T.StructType([*kept.schema.fields, *fields]))
+    return kept.mapInArrow(run, T.StructType([*[kept.schema[c] for c in names], *fields]))

@@ -30,7 +30,7 @@ from courtcast.llm.batches import add_columns
 # How byte-level BPE cuts a text into words before merging.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Encodings of words that a Python worker keeps between batches.
-MAX_STORED_WORDS = 1_000_000
+MAX_STORED_WORDS = 250_000
 
 
 def printable_bytes() -> dict[str, int]:
@@ -157,7 +157,12 @@ def texts_of(arrays: pa.ListArray, token_bytes: list[bytes]) -> pa.Array:
 
 
 def encode(
-    df: DataFrame, vocabulary_file: str, text: str = "text", out: str = "token_ids", exact: str | None = None
+    df: DataFrame,
+    vocabulary_file: str,
+    text: str = "text",
+    out: str = "token_ids",
+    exact: str | None = None,
+    keep_text: bool = True,
 ) -> DataFrame:
     """``df`` with the token ids of each whole text, as array of int.
 
@@ -166,7 +171,8 @@ def encode(
     empty texts have no ids.
 
     With ``exact``, each text's ids are decoded again in the same pass, and a
-    column of that name tells whether they give the text (null: empty).
+    column of that name tells whether they give the text (null: empty).  Without
+    ``keep_text``, the result leaves out the texts.
     """
     vocabulary = df.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary_file))
 
@@ -177,7 +183,7 @@ def encode(
         return [ids, pc.equal(texts_of(ids, vocabulary.value.token_bytes), texts.fill_null(""))]
 
     fields = [T.StructField(out, T.ArrayType(T.IntegerType()))]
-    return add_columns(df, text, fields + ([T.StructField(exact, T.BooleanType())] if exact else []), compute)
+    return add_columns(df, text, fields + ([T.StructField(exact, T.BooleanType())] if exact else []), compute, keep_text)
 
 
 def decode(df: DataFrame, vocabulary_file: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:

@@ -102,7 +102,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     documents = read(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = bpe_trie.encode(documents, vocabulary(BYTE_VOCABULARY)).drop("text")
+    encoded = bpe_trie.encode(documents, vocabulary(BYTE_VOCABULARY), keep_text=False)
     return bpe_trie.decode(encoded, vocabulary(BYTE_VOCABULARY)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
