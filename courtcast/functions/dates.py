@@ -30,11 +30,6 @@ def yyyymmdd_to_date(value: Column | str) -> Column:
     return F.when(valid, candidate)
 
 
-def date_to_yyyymmdd(value: Column | str) -> Column:
-    """Inverse of :func:`yyyymmdd_to_date`."""
-    return F.date_format(_as_column(value), "yyyyMMdd").cast("int")
-
-
 def season_of_date(value: Column | str) -> Column:
     """Season named by its starting year: July onwards belongs to that year."""
     d = _as_column(value)

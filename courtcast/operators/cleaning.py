@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtcast.functions.dates import yyyymmdd_to_date
 from courtcast.functions.names import full_name, is_blank, norm_name
 
 # Natural key of a box score, used to find later corrections of a row.
@@ -77,11 +76,6 @@ def superseded_box_scores(player_games: DataFrame) -> DataFrame:
     return ranked.filter(F.col("_version") > 1)
 
 
-def with_game_day(df: DataFrame, source: str = "game_date", target: str = "game_date") -> DataFrame:
-    """Replace a ``yyyymmdd`` integer column by a date column."""
-    return df.withColumn(target, yyyymmdd_to_date(source))
-
-
 def distinct_games(games: DataFrame) -> DataFrame:
     """One row per ``game_id``; repeated deliveries are identical copies."""
     return games.dropDuplicates(["game_id"])
@@ -92,19 +86,22 @@ def regular_season(games: DataFrame) -> DataFrame:
     return games.filter(F.col("playoffs") == 0)
 
 
+def available_entries(slate: DataFrame) -> DataFrame:
+    """Slate rows not ruled out.
+
+    Only the exact flag ``O`` rules a player out; ``GTD``, empty and null stay.
+    """
+    return slate.dropDuplicates(["entry_id"]).filter(~F.col("injury_indicator").eqNullSafe("O"))
+
+
 def available_slate(slate: DataFrame, teams: DataFrame) -> DataFrame:
     """Slate rows not ruled out, with the team nickname attached.
 
-    Only the exact flag ``O`` rules a player out; ``GTD``, empty and null
-    stay.  Teams is a lookup of 30 rows per league; Spark broadcasts it when
+    Teams is a lookup of 30 rows per league; Spark broadcasts it when
     its measured size is under the broadcast threshold and shuffles otherwise.
     """
     lookup = teams.select("team_code", "team")
-    return (
-        slate.dropDuplicates(["entry_id"])
-        .filter(~F.col("injury_indicator").eqNullSafe("O"))
-        .join(lookup, "team_code")
-    )
+    return available_entries(slate).join(lookup, "team_code")
 
 
 def slate_with_names(slate: DataFrame, aliases=None) -> DataFrame:
@@ -114,10 +111,5 @@ def slate_with_names(slate: DataFrame, aliases=None) -> DataFrame:
     )
 
 
-def with_norm_name(df: DataFrame, aliases=None, source: str = "name", target: str = "name") -> DataFrame:
-    """Replace (or add) the normalised player name."""
-    return df.withColumn(target, norm_name(source, aliases))
-
-
 def drop_blank_names(df: DataFrame, column: str = "name") -> DataFrame:
     return df.filter(F.col(column) != F.lit(""))

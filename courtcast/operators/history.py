@@ -81,35 +81,6 @@ def trailing_means(
     return df.withColumns({s + suffix: F.avg(s).over(w) for s in stats})
 
 
-def group_means(
-    df: DataFrame,
-    stats: Sequence[str],
-    group: Sequence[str] = ("name", "season"),
-    suffix: str = "_avg",
-) -> DataFrame:
-    """Mean of the non-null values of each stat over the whole group, on every row.
-
-    Aggregated then joined back rather than a window: the aggregate combines
-    map-side, and the join lets adaptive execution split a hot group.
-    """
-    means = df.groupBy(*group).agg(*[F.avg(s).alias(s + suffix) for s in stats])
-    return df.join(means, list(group))
-
-
-def score_volatility_columns(
-    df: DataFrame,
-    score: str = "fan_points",
-    group: Sequence[str] = ("name", "season"),
-) -> DataFrame:
-    """Group mean, sample deviation and count of non-null scores on every row."""
-    stats = df.groupBy(*group).agg(
-        F.avg(score).alias("mean"),
-        F.stddev_samp(score).alias("sd"),
-        F.count(score).alias("_scored"),
-    )
-    return df.join(stats, list(group))
-
-
 def dense_ids(
     names: DataFrame,
     column: str = "name",
