@@ -3,8 +3,8 @@
 The standard library's parser reads a page as a stream of events.  Text between
 two block tags is one line, and its ratio is its characters per tag.  A Gaussian
 smooths the ratios over neighbouring lines, so short lines within an article
-rise and long ones within a menu fall.  A threshold then clusters the lines, and
-a region with a line above it is content as a whole.
+rise and long ones within a menu fall.  A threshold then finds the dense
+lines, and these show which element holds the content; all its lines are kept.
 
 Elements that by name or class hold no article text (menus, adverts, forms,
 comments and the like) give no lines, but separate regions.
@@ -48,12 +48,14 @@ THRESHOLD = 0.5  # of the mean smoothed ratio
 
 
 class PageLines(HTMLParser):
-    """Collects lines (text, tags within, region) from parser events."""
+    """Collects lines (text, tags within, region, section) from parser events."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool]] = []  # elements, and whether each starts skipping
+        self.lines: list[tuple[str, int, int, int]] = []
+        self.open: list[tuple[str, bool, int]] = []  # elements, whether each starts skipping, the section around it
+        self.sections: list[tuple[int, str]] = [(0, "")]  # the section around each one, and its element
+        self.section = 0
         self.skipping = 0
         self.region = 0
         self.text: list[str] = []
@@ -61,19 +63,20 @@ class PageLines(HTMLParser):
 
     def end_line(self) -> None:
         if line := " ".join("".join(self.text).split()):
-            self.lines.append((line, self.tags, self.region))
+            self.lines.append((line, self.tags, self.region, self.section))
         self.text, self.tags = [], 0
 
     def pop(self, to: int) -> None:
-        for name, skips in reversed(self.open[to:]):
+        for name, skips, around in reversed(self.open[to:]):
             self.skipping -= skips
             if skips or name in SECTIONS:
                 self.end_line()
                 self.region += 1
+            self.section = around
         del self.open[to:]
 
     def within(self, *names: str) -> bool:
-        return any(name in names for name, _ in self.open)
+        return any(name in names for name, *_ in self.open)
 
     def unwanted(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in SKIPPED:
@@ -103,7 +106,10 @@ class PageLines(HTMLParser):
             if not self.skipping:
                 self.end_line()
             self.region += 1
-        self.open.append((tag, skips))
+        self.open.append((tag, skips, self.section))
+        if tag in SECTIONS:
+            self.sections.append((self.section, tag))
+            self.section = len(self.sections) - 1
         self.skipping += skips
 
     def close_implied(self, tag: str) -> None:
@@ -143,18 +149,43 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
     return total / np.convolve(np.ones(len(ratios)), weights)[reach:reach + len(ratios)]
 
 
+def content_sections(sections: list[tuple[int, str]], dense: set[int]) -> list[bool]:
+    """Whether each section is content as a whole, given those with dense lines.
+
+    Content are articles and the main part if they hold dense lines, otherwise
+    the innermost element around all dense lines.  A ``section`` is only a part
+    of the element around it.
+    """
+    inside = [False] * len(sections)
+    for i, (around, name) in enumerate(sections):
+        inside[i] = inside[around] or name in ("article", "main")
+    if any(inside[i] for i in dense):
+        return inside
+    held = [i in dense for i in range(len(sections))]
+    for i in range(len(sections) - 1, 0, -1):
+        held[sections[i][0]] += held[i]
+    top = max(i for i, n in enumerate(held) if n == len(dense))
+    while sections[top][1] == "section":
+        top = sections[top][0]
+    for i, (around, _) in enumerate(sections):
+        inside[i] = i == top or inside[around]
+    return inside
+
+
 def main_text(html: str | None) -> str:
     """The page's article, one line for each block; empty if there is none."""
     page = PageLines()
     page.feed(html or "")
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = page.lines
+    if not lines:
         return ""
-    ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in page.lines]))
-    regions = np.array([region for _, _, region in page.lines])
-    content = set(regions[ratios >= THRESHOLD * ratios.mean()])
-    return "\n".join(text for text, _, region in page.lines if region in content)
+    ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, *_ in lines]))
+    dense = [line for line, is_dense in zip(lines, ratios >= THRESHOLD * ratios.mean()) if is_dense]
+    regions = {region for _, _, region, _ in dense}
+    whole = content_sections(page.sections, {section for *_, section in dense})
+    return "\n".join(text for text, _, region, section in lines if whole[section] or region in regions)
 
 
 def extract_main_text(df: DataFrame, html: str = "html", out: str = "text") -> DataFrame:

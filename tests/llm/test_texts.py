@@ -151,6 +151,15 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert got[5].startswith("open")
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_main_text_keeps_all_sections_of_an_article(around):
+    for sizes in ([300] * 5, [300] * 5, [20_000], [300] * 5, [300] * 5), ([600] * 5, [600] * 5, [80] * 5, [80] * 5):
+        parts = [[f"{i}{j}" + "x" * n for j, n in enumerate(part)] for i, part in enumerate(sizes)]
+        body = "".join("<section>" + "".join(f"<p>{p}</p>" for p in part) + "</section>" for part in parts)
+        page = f"<body><nav>Menu</nav><{around}>{body}</{around}></body>"
+        assert main_text.main_text(page).split("\n") == sum(parts, [])
+
+
 def test_quality_learns_and_stays_neutral_without_labels(spark, sf_dir):
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
