@@ -7,7 +7,8 @@ rise and long ones within a menu fall.  A threshold then finds the dense
 lines, and these show which element holds the content; all its lines are kept.
 
 Elements that by name or class hold no article text (menus, adverts, forms,
-comments and the like) give no lines, but separate regions.
+comments and the like) give no lines, but separate regions.  A class or id does
+not hide an element around the article itself.
 """
 
 from __future__ import annotations
@@ -40,9 +41,12 @@ BLOCKS = set(
     "header hgroup hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 SECTIONS = {"article", "main", "section", "div", "body"}
 # Elements that an element of the same kind, without an end tag, ends.
 ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
+# What marks say of an element: nothing, only its id has one, or its class or role.
+PLAIN, BY_ID, MARKED = range(3)
 LINE_SPREAD = 1.0  # of the Gaussian, in lines
 THRESHOLD = 0.5  # of the mean smoothed ratio
 
@@ -54,7 +58,9 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, int]] = []
         self.open: list[tuple[str, bool, int]] = []  # elements, whether each starts skipping, the section around it
-        self.sections: list[tuple[int, str]] = [(0, "")]  # the section around each one, and its element
+        # The section around each one, and its element; those with marks count as sections.
+        self.sections: list[tuple[int, str]] = [(0, "")]
+        self.marks = [PLAIN]  # of each section
         self.section = 0
         self.skipping = 0
         self.region = 0
@@ -69,7 +75,7 @@ class PageLines(HTMLParser):
     def pop(self, to: int) -> None:
         for name, skips, around in reversed(self.open[to:]):
             self.skipping -= skips
-            if skips or name in SECTIONS:
+            if skips or self.section != around:
                 self.end_line()
                 self.region += 1
             self.section = around
@@ -87,10 +93,51 @@ class PageLines(HTMLParser):
         if tag in ("html", "body", "article", "main"):
             return False
         given = dict(attrs)
-        if "hidden" in given or (given.get("aria-hidden") or "").lower() == "true":
-            return True
-        marks = " ".join(given.get(a) or "" for a in ("class", "id", "role")).lower()
-        return bool(marks) and not MARKS.isdisjoint(re.split(r"[^a-z]+", marks))
+        return "hidden" in given or (given.get("aria-hidden") or "").lower() == "true"
+
+    def marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        if not attrs or tag in ("html", "body", "main", "header"):
+            return PLAIN
+        given = dict(attrs)
+        has = lambda *names: not MARKS.isdisjoint(re.split(r"[^a-z]+", " ".join(given.get(a) or "" for a in names).lower()))
+        if has("class", "role"):
+            return MARKED
+        if has("id"):
+            return BY_ID if tag == "section" or tag in HEADINGS else MARKED
+        return PLAIN
+
+    def shown_lines(self) -> list[tuple[str, int, int, int]]:
+        """Lines outside elements that their marks hide.
+
+        Ids of headings and sections within an article name its topics.  Marks
+        don't hide what is around the main part or the longest article.  An
+        article with marks of its own may be a comment or a teaser, so it must be
+        longer than all text that is shown without it.
+        """
+        articles = {"article"} if any(name == "article" for _, name in self.sections) else {"main"}
+        size, within = [0] * len(self.sections), [False] * len(self.sections)
+        for text, *_, section in self.lines:
+            size[section] += len(text)
+        hides = []
+        for i, (around, name) in enumerate(self.sections):
+            within[i] = within[around] or name in articles
+            exempt = name == "article" or self.marks[i] == BY_ID and within[i]
+            hides.append(self.marks[i] != PLAIN and not exempt)
+        for i in range(len(self.sections) - 1, 0, -1):
+            if not hides[i]:
+                size[self.sections[i][0]] += size[i]
+        own = [
+            i for i, (_, name) in enumerate(self.sections)
+            if name == "article" and (self.marks[i] == PLAIN or size[i] > size[0])
+        ]
+        shown = [i for i, (_, name) in enumerate(self.sections) if name == "main"]
+        for i in shown + sorted(own, key=size.__getitem__)[-1:]:
+            while i:
+                hides[i] = False
+                i = self.sections[i][0]
+        for i, (around, _) in enumerate(self.sections):
+            hides[i] = hides[i] or hides[around]
+        return [line for line in self.lines if not hides[line[3]]]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -102,13 +149,15 @@ class PageLines(HTMLParser):
         if tag in EMPTY:
             return
         skips = self.unwanted(tag, attrs)
-        if skips or tag in SECTIONS:
+        marks = PLAIN if skips or self.skipping else self.marked(tag, attrs)
+        if skips or marks or tag in SECTIONS:
             if not self.skipping:
                 self.end_line()
             self.region += 1
         self.open.append((tag, skips, self.section))
-        if tag in SECTIONS:
+        if marks or tag in SECTIONS:
             self.sections.append((self.section, tag))
+            self.marks.append(marks)
             self.section = len(self.sections) - 1
         self.skipping += skips
 
@@ -178,7 +227,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = page.lines
+    lines = page.shown_lines()
     if not lines:
         return ""
     ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, *_ in lines]))

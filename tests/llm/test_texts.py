@@ -160,6 +160,20 @@ def test_main_text_keeps_all_sections_of_an_article(around):
         assert main_text.main_text(page).split("\n") == sum(parts, [])
 
 
+def test_marks_hide_neither_the_article_nor_its_topics():
+    article = """<article><h1>Title</h1><p>Some words of the article come first.</p><section id="related-work"><h2 id="search">Search</h2>
+<p>Others have looked for this before.</p></section><div class="related">Read this too</div></article>"""
+    want = ["Title", "Some words of the article come first.", "Search", "Others have looked for this before."]
+    comments = '<div id="comments"><article class="comment"><p>I do not agree.</p></article></div>'
+    teasers = '<div class="related"><article><p>Another story</p></article></div>'
+    for page in (
+        article + comments, f'<div class="layout has-sidebar">{article}</div>{comments}{teasers}',
+        f'<main><div class="has-sidebar">{article}{teasers}</div></main>',
+        f'<div class="has-sidebar">{article.replace("article>", "main>")}</div>',
+    ):
+        assert main_text.main_text(f"<body>{page}</body>").split("\n") == want
+
+
 def test_quality_learns_and_stays_neutral_without_labels(spark, sf_dir):
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
