@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from courtcast.llm import (
     bpe_trie,
+    filter_audit,
+    licence_scan,
     line_dedup,
     main_text,
     mixing,
@@ -123,3 +125,44 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = read(spark, tables_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document, and what its licences demand of those who reuse it."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    counted = F.filter("licences", lambda place: place["counted"])
+    words = F.transform(counted, lambda place: place["word"])
+    listed = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+    return licence_scan.find_licences(documents).select(
+        "doc_id",
+        "n_words",
+        F.size(counted).cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"),
+        listed(counted).alias("base_labels"),
+        listed("licences").alias("labels"),
+        F.col("duty").alias("score"),
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language, in every order in which they can run.
+
+    A: short; B: repetitive; C: many capitals; D: markup or code; E: copy of an earlier document.
+    """
+    labels = read(spark, tables_dir, "labels").select(
+        "doc_id", (F.col("quality") == 1).alias("good_lost"), (F.col("toxic") == 1).alias("toxic_lost")
+    )
+    text = F.coalesce("text", F.lit(""))
+    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    documents = read(spark, tables_dir, "documents").select(
+        "doc_id", "text", "lang", F.size(words).alias("words"), F.size(F.array_distinct(words)).alias("distinct_words")
+    )
+    failures = {
+        "A": F.col("words") < 200,
+        "B": 100 * F.col("distinct_words") < 50 * F.col("words"),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")) > 3 * F.char_length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    counts = filter_audit.failure_counts(documents, failures, F.col("lang"), labels)
+    return filter_audit.filter_interactions(counts, "ABCDE", ["good_lost", "toxic_lost"])
