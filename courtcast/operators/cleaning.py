@@ -9,6 +9,8 @@ player, so each distinct one is kept as it is.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +56,30 @@ def clean_box_scores(player_games: DataFrame) -> DataFrame:
     )
 
 
+def box_score_versions(player_games: DataFrame) -> DataFrame:
+    """All versions of each box score with version (from 1), valid_from and valid_to (null for the last).
+
+    At any time, the rows whose span holds it are the clean box scores of what
+    was loaded until then.
+    """
+    w = Window.partitionBy(*_version_group()).orderBy("loaded_at", "log_id")
+    return player_games.filter(F.col("name").isNotNull()).dropDuplicates(["log_id"]).select(
+        "*",
+        F.row_number().over(w).alias("version"),
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(w).alias("valid_to"),
+    )
+
+
+def known_at(versions: DataFrame, time: dt.datetime) -> DataFrame:
+    """The clean box scores as they were at a time (without a zone: UTC)."""
+    micros = int((time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)).timestamp() * 1_000_000)
+    at = F.timestamp_micros(F.lit(micros))
+    return versions.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))).drop(
+        "version", "valid_from", "valid_to"
+    )
+
+
 def quarantined_box_scores(player_games: DataFrame) -> DataFrame:
     """Rows that cannot enter the clean table, with the reason."""
     return player_games.filter(F.col("name").isNull()).withColumn(

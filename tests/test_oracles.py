@@ -6,7 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
-from courtcast.jobs import forecast, ingest, lineups, matchups, players, quality, styles, teams
+from courtcast.jobs import (
+    estimates,
+    forecast,
+    identities,
+    ingest,
+    lineups,
+    matchups,
+    players,
+    quality,
+    records,
+    styles,
+    teams,
+)
 from courtcast.streaming import box_scores as streams
 
 CASES = [
@@ -66,6 +78,9 @@ CASES = [
     (streams.stream_clean_box_scores_job, streams.STREAM_BOX_SCORES_SQL),
     (lineups.teammate_correlations, lineups.TEAMMATE_CORRELATIONS_SQL),
     (styles.injury_usage_shift, styles.INJURY_USAGE_SHIFT_SQL),
+    (records.box_score_history, records.BOX_SCORE_HISTORY_SQL),
+    (identities.stable_player_ids, identities.STABLE_PLAYER_IDS_SQL),
+    (estimates.newcomer_estimates, estimates.NEWCOMER_ESTIMATES_SQL),
 ]
 
 
