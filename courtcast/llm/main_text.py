@@ -2,18 +2,19 @@
 
 The standard library's parser reads a page as a stream of events.  Text between
 two block tags is one line, and its ratio is its characters per tag.  A Gaussian
-smooths the ratios over neighbouring lines, so short lines within an article
-rise and long ones within a menu fall.  A threshold then finds the dense
-lines, and these show which element holds the content; all its lines are kept.
+smooths the ratios over neighbouring lines of one region, so short lines within
+an article rise.  A threshold then finds the dense lines, and the smallest
+element that holds most of their text is the content; all its lines are kept.
 
-Elements that by name or class hold no article text (menus, adverts, forms,
-comments and the like) give no lines, but separate regions.  A class or id does
-not hide an element around the article itself.
+Names and classes are hints.  Elements whose name says that they hold no article
+text (menus, forms and the like) give no lines.  A class or id that says so hides
+an element, but not one around the article itself, nor the only dense text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -48,7 +49,10 @@ ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td
 # What marks say of an element: nothing, only its id has one, or its class or role.
 PLAIN, BY_ID, MARKED = range(3)
 LINE_SPREAD = 1.0  # of the Gaussian, in lines
-THRESHOLD = 0.5  # of the mean smoothed ratio
+THRESHOLD = 0.5  # of the page's highest smoothed ratio
+MOST_RATIO = 50.0  # denser lines count as this dense, so that one long paragraph doesn't set the threshold
+MOST_VOTES = 200  # characters of one line that count when the content element is chosen
+LEAST_VOTES = 100  # dense characters without which a page shows no article
 
 
 class PageLines(HTMLParser):
@@ -58,6 +62,8 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, int]] = []
         self.open: list[tuple[str, bool, int]] = []  # elements, whether each starts skipping, the section around it
+        self.open_names: Counter[str] = Counter()
+        self.open_blocks: list[int] = []  # places in ``open`` of those that end a line or are skipped
         # The section around each one, and its element; those with marks count as sections.
         self.sections: list[tuple[int, str]] = [(0, "")]
         self.marks = [PLAIN]  # of each section
@@ -79,17 +85,17 @@ class PageLines(HTMLParser):
                 self.end_line()
                 self.region += 1
             self.section = around
+            self.open_names[name] -= 1
         del self.open[to:]
-
-    def within(self, *names: str) -> bool:
-        return any(name in names for name, *_ in self.open)
+        while self.open_blocks and self.open_blocks[-1] >= to:
+            self.open_blocks.pop()
 
     def unwanted(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in SKIPPED:
             return True
         # An article's own header holds its headline.
         if tag == "header":
-            return not self.within("article", "main")
+            return not (self.open_names["article"] or self.open_names["main"])
         if tag in ("html", "body", "article", "main"):
             return False
         given = dict(attrs)
@@ -106,13 +112,14 @@ class PageLines(HTMLParser):
             return BY_ID if tag == "section" or tag in HEADINGS else MARKED
         return PLAIN
 
-    def shown_lines(self) -> list[tuple[str, int, int, int]]:
-        """Lines outside elements that their marks hide.
+    def hidden(self, votes: list[int]) -> list[bool]:
+        """Whether marks hide each section, given the dense text directly in it.
 
         Ids of headings and sections within an article name its topics.  Marks
         don't hide what is around the main part or the longest article.  An
         article with marks of its own may be a comment or a teaser, so it must be
-        longer than all text that is shown without it.
+        longer than all text that is shown without it.  Without any article, a
+        page that would show no dense text shows the marked element with most of it.
         """
         articles = {"article"} if any(name == "article" for _, name in self.sections) else {"main"}
         size, within = [0] * len(self.sections), [False] * len(self.sections)
@@ -131,13 +138,23 @@ class PageLines(HTMLParser):
             if name == "article" and (self.marks[i] == PLAIN or size[i] > size[0])
         ]
         shown = [i for i, (_, name) in enumerate(self.sections) if name == "main"]
-        for i in shown + sorted(own, key=size.__getitem__)[-1:]:
+        shown += sorted(own, key=size.__getitem__)[-1:]
+        if not shown:
+            marked = list(range(len(self.sections)))  # the outermost hiding section around each one
+            held = [0] * len(self.sections)
+            for i, (around, _) in enumerate(self.sections):
+                marked[i] = marked[around] if i and marked[around] else i * hides[i]
+                held[marked[i]] += votes[i]
+            best = max(range(len(held)), key=lambda i: held[i] if i else 0)
+            if held[0] < LEAST_VOTES <= held[best]:
+                shown = [best]
+        for i in shown:
             while i:
                 hides[i] = False
                 i = self.sections[i][0]
         for i, (around, _) in enumerate(self.sections):
             hides[i] = hides[i] or hides[around]
-        return [line for line in self.lines if not hides[line[3]]]
+        return hides
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -154,7 +171,10 @@ class PageLines(HTMLParser):
             if not self.skipping:
                 self.end_line()
             self.region += 1
+        if tag in BLOCKS or tag in SKIPPED:
+            self.open_blocks.append(len(self.open))
         self.open.append((tag, skips, self.section))
+        self.open_names[tag] += 1
         if marks or tag in SECTIONS:
             self.sections.append((self.section, tag))
             self.marks.append(marks)
@@ -162,14 +182,8 @@ class PageLines(HTMLParser):
         self.skipping += skips
 
     def close_implied(self, tag: str) -> None:
-        ended = ITEMS.get(tag, set()) | {"p"}
-        for at in range(len(self.open) - 1, -1, -1):
-            name = self.open[at][0]
-            if name in ended:
-                self.pop(at)
-                return
-            if name in BLOCKS or name in SKIPPED:
-                return
+        if self.open_blocks and self.open[self.open_blocks[-1]][0] in ITEMS.get(tag, set()) | {"p"}:
+            self.pop(self.open_blocks[-1])
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -178,10 +192,11 @@ class PageLines(HTMLParser):
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                self.pop(at)
-                return
+        if self.open_names[tag]:
+            at = len(self.open) - 1
+            while self.open[at][0] != tag:
+                at -= 1
+            self.pop(at)
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:
@@ -191,34 +206,43 @@ class PageLines(HTMLParser):
         """Marked sections hold no text."""
 
 
-def smoothed(ratios: np.ndarray) -> np.ndarray:
-    reach = int(3 * LINE_SPREAD)
-    weights = np.exp(-0.5 * (np.arange(-reach, reach + 1) / LINE_SPREAD) ** 2)
-    total = np.convolve(ratios, weights)[reach:reach + len(ratios)]
-    return total / np.convolve(np.ones(len(ratios)), weights)[reach:reach + len(ratios)]
-
-
-def content_sections(sections: list[tuple[int, str]], dense: set[int]) -> list[bool]:
-    """Whether each section is content as a whole, given those with dense lines.
-
-    Content are articles and the main part if they hold dense lines, otherwise
-    the innermost element around all dense lines.  A ``section`` is only a part
-    of the element around it.
+def smoothed(ratios: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """Gaussian mean of each line's ratio and those of its neighbours in the same region."""
+    total, weights = ratios.copy(), np.ones(len(ratios))
+    for step in range(1, min(int(3 * LINE_SPREAD), len(ratios) - 1) + 1):
+        weight = np.exp(-0.5 * (step / LINE_SPREAD) ** 2) * (regions[step:] == regions[:-step])
+        total[step:] += weight * ratios[:-step]
+        total[:-step] += weight * ratios[step:]
+        weights[step:] += weight
+        weights[:-step] += weight
+    return total / weights
+
+
+def content_sections(
+    sections: list[tuple[int, str]], votes: list[int], filled: set[int]
+) -> tuple[list[bool], bool]:
+    """Whether each section is content, and whether its name says so.
+
+    ``votes`` is the dense text directly in each section; ``filled`` are those
+    with any text.  Content are articles and the main part if they hold dense
+    text, or any text on a page with hardly any dense text.  Otherwise it is the
+    smallest element that holds more than half of all dense text.  A ``section``
+    is only a part of the element around it.
     """
     inside = [False] * len(sections)
     for i, (around, name) in enumerate(sections):
         inside[i] = inside[around] or name in ("article", "main")
-    if any(inside[i] for i in dense):
-        return inside
-    held = [i in dense for i in range(len(sections))]
+    if any(inside[i] and (votes[i] or sum(votes) < LEAST_VOTES) for i in filled):
+        return inside, True
+    held = list(votes)
     for i in range(len(sections) - 1, 0, -1):
         held[sections[i][0]] += held[i]
-    top = max(i for i, n in enumerate(held) if n == len(dense))
+    top = max(i for i, n in enumerate(held) if 2 * n > held[0] or i == 0)
     while sections[top][1] == "section":
         top = sections[top][0]
     for i, (around, _) in enumerate(sections):
         inside[i] = i == top or inside[around]
-    return inside
+    return inside, False
 
 
 def main_text(html: str | None) -> str:
@@ -227,14 +251,24 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = page.shown_lines()
-    if not lines:
+    if not page.lines:
         return ""
-    ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, *_ in lines]))
-    dense = [line for line, is_dense in zip(lines, ratios >= THRESHOLD * ratios.mean()) if is_dense]
-    regions = {region for _, _, region, _ in dense}
-    whole = content_sections(page.sections, {section for *_, section in dense})
-    return "\n".join(text for text, _, region, section in lines if whole[section] or region in regions)
+    regions = np.array([region for _, _, region, _ in page.lines])
+    ratios = smoothed(np.array([min(MOST_RATIO, len(text) / max(1, tags)) for text, tags, *_ in page.lines]), regions)
+    dense = ratios >= THRESHOLD * ratios.max()
+    votes = [0] * len(page.sections)
+    for (text, *_, section), is_dense in zip(page.lines, dense, strict=True):
+        votes[section] += min(MOST_VOTES, len(text)) * bool(is_dense)
+    hides = page.hidden(votes)
+    shown = [0 if hidden else n for n, hidden in zip(votes, hides, strict=True)]
+    filled = {section for *_, section in page.lines if not hides[section]}
+    content, named = content_sections(page.sections, shown, filled)
+    kept = [i for i, (*_, section) in enumerate(page.lines) if content[section] and not hides[section]]
+    if not named:  # menus before and after the article's parts
+        dense_regions = set(regions[dense].tolist())
+        ends = [i for i in kept if page.lines[i][2] in dense_regions]
+        kept = [i for i in kept if ends and ends[0] <= i <= ends[-1]]
+    return "\n".join(page.lines[i][0] for i in kept)
 
 
 def extract_main_text(df: DataFrame, html: str = "html", out: str = "text") -> DataFrame:

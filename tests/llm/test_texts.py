@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -174,6 +175,36 @@ def test_marks_hide_neither_the_article_nor_its_topics():
         assert main_text.main_text(f"<body>{page}</body>").split("\n") == want
 
 
+# Made-up page parts.
+STORY = [f"Paragraph {i} of the story goes on for quite a few more words than any entry of a menu does." for i in range(4)]
+PARTS = {
+    "story": "".join(f"<p>{p}</p>" for p in STORY), "footer": "<div>Copyright 2020 Example Inc.</div>",
+    "menu": "<div><ul>" + "".join(f"<li><a href=/{i}>Entry {i} of the menu</a></li>" for i in range(60)) + "</ul></div>",
+    "talk": "<div class=talk><p>I do not agree with any of this at all, and I will say so here and now.</p></div>",
+}
+
+
+@pytest.mark.parametrize("page", [
+    "{menu}<div>{story}</div>{footer}", "{menu}<main>{story}</main>{talk}{footer}",
+    "{menu}<div class=social-policy>{story}</div>{footer}", "<div>{menu}<div><div>{story}</div>{footer}</div></div>",
+])
+def test_density_finds_the_story_without_an_article(page):
+    assert main_text.main_text("<body>" + page.format(**PARTS)).split("\n") == STORY
+
+
+def test_threshold_decides_between_long_menu_and_story(monkeypatch):
+    page = "<body>{menu}<div>{story}</div>".format(**PARTS)
+    monkeypatch.setattr(main_text, "THRESHOLD", 0)
+    assert main_text.main_text(page).startswith("Entry 0 of the menu")
+
+
+def test_stray_end_tags_take_linear_time():
+    start = time.process_time()
+    for stray in ("</b>", "<p>"):
+        assert main_text.main_text("<span>" * 20_000 + "some text" + stray * 20_000) == "some text"
+    assert time.process_time() - start < 4
+
+
 def test_quality_learns_and_stays_neutral_without_labels(spark, sf_dir):
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
