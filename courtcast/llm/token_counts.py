@@ -1,15 +1,18 @@
 """Token counts of a piece vocabulary, by merging ragged arrays in rank order.
 
 A text is cut where no piece of the vocabulary can reach across: in front of
-each run of blanks.  The distinct cuts of a batch become one flat array of
-symbols.  In each step, every cut merges its pair of lowest rank, all cuts at
-once, until no cut has a pair left; the surviving symbols are its tokens.
+each run of blanks, and between two characters that no piece has side by side.
+So texts without blanks fall into short parts too.  The parts of a batch's
+distinct words become one flat array of symbols.  In each step, every part
+merges its pair of lowest rank, all parts at once, until no part has a pair
+left; the surviving symbols are its tokens.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +43,7 @@ class MergeTable:
     left_right: np.ndarray  # sorted keys: left symbol * symbols + right symbol
     merged: np.ndarray
     repeatable: np.ndarray  # piece can be merged at all its places in one step
+    adjacent: np.ndarray  # sorted keys of characters that some piece has side by side
     counts: dict[str, int] = field(default_factory=dict)
 
     @classmethod
@@ -79,10 +83,20 @@ class MergeTable:
             if p[:k] in number and p[k:] in number
         )
         keys, merged = (np.array(x, np.int64) for x in zip(*pairs, strict=True))
+        adjacent = {number[a] * size + number[b] for p in pieces for a, b in pairwise(p)}
         lowest_with = np.full(size, NO_PAIR, np.int64)
         np.minimum.at(lowest_with, keys // size, merged)
         np.minimum.at(lowest_with, keys % size, merged)
-        return cls(symbol, tokens, keys, merged.astype(np.int32), lowest_with > np.arange(size))
+        return cls(
+            symbol, tokens, keys, merged.astype(np.int32), lowest_with > np.arange(size),
+            np.array(sorted(adjacent), np.int64),
+        )
+
+    def parts(self, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The part that each character belongs to, numbered over all words."""
+        key = symbols[:-1].astype(np.int64) * len(self.tokens_of_symbol) + symbols[1:]
+        at = np.minimum(np.searchsorted(self.adjacent, key), len(self.adjacent) - 1)
+        return np.cumsum(np.r_[False, (self.adjacent[at] != key) | (word[1:] != word[:-1])])
 
     def merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left.astype(np.int64) * len(self.tokens_of_symbol) + right
@@ -97,7 +111,9 @@ class MergeTable:
             return totals
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         symbols = self.symbol_of_char[codes]
-        owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+        word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+        owner = self.parts(symbols, word)
+        word_of_part = word[np.flatnonzero(np.diff(owner, prepend=-1))]
         while len(symbols):
             rank = np.full(len(symbols), NO_PAIR, np.int32)
             inner = np.flatnonzero(owner[1:] == owner[:-1])
@@ -106,7 +122,7 @@ class MergeTable:
             lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.r_[starts, len(rank)]))
             finished = lowest == NO_PAIR
             totals += np.bincount(
-                owner[finished], self.tokens_of_symbol[symbols[finished]], len(words)
+                word_of_part[owner[finished]], self.tokens_of_symbol[symbols[finished]], len(words)
             ).astype(np.int64)
             hits = np.flatnonzero((rank == lowest) & ~finished)
             # In a run of overlapping pairs (a a a), every second one merges.

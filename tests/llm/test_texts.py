@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import random
 import re
 import time
 from collections import defaultdict
@@ -44,6 +45,17 @@ def test_token_counts_equal_library(odd):
     assert got == {i: len(library.encode(t or "")) for i, t in enumerate(ODD)}
 
 
+def test_long_texts_without_blanks_are_counted_in_seconds():
+    path = vocabulary("piece_bpe_32k.model")
+    table, draw = token_counts.MergeTable.read(path), random.Random(1)
+    # Made-up texts: common Chinese characters, kana, and random letters and digits.
+    for alphabet in ("的一是不了人我在有他这中大来上国个到说们", "あいうえおかきくけこさしすせそアイウエオ人大中", "abcXYZ019+/efGHijKLmnop"):
+        text = "".join(draw.choices(alphabet, k=200_000))
+        start = time.process_time()
+        assert table.count_texts([text]) == [len(sentencepiece.SentencePieceProcessor(model_file=path).encode(text))]
+        assert time.process_time() - start < 20
+
+
 def test_merging_waits_where_a_lower_rank_opens():
     # After the first "ab", "aba" ranks before the second "ab".
     table = token_counts.MergeTable.build(["aba", "ab"])
