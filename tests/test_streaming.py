@@ -4,9 +4,12 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from courtcast.operators.cleaning import clean_box_scores
 from courtcast.sources.schemas import PLAYER_GAMES
 from courtcast.streaming import box_scores as streams
+from courtcast.streaming import merged_table
 
 
 def _row(log_id, name, day, points, loaded):
@@ -83,3 +86,20 @@ def test_compaction_keeps_the_merged_table(spark):
     streams.start_clean_box_scores(stream, f"{work}/table", f"{work}/ckpt").awaitTermination()
     merged = streams.compact(spark, f"{work}/table", os.path.join(root, "compacted"))
     assert {r.log_id: r.points for r in merged.collect()} == {5: 14, 2: 7, 3: 4, 9: 9}
+
+
+def test_batches_rewrite_only_the_months_they_touch(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="merge-test-"), "table")
+    latest = lambda rows: rows.groupBy("id", "month").agg(F.max("value").alias("value")).select("id", "month", "value")
+    batch = lambda *rows: spark.createDataFrame(rows, "id long, month int, value int")
+    table = lambda: sorted(map(tuple, merged_table.read_merged(spark, target, batch().schema).collect()))
+    merge = lambda rows, number: merged_table.merge_batch(rows, number, target, "month", latest)
+    merge(batch(), 0)
+    assert table() == []
+    merge(batch((1, 1, 5), (2, 1, 5), (3, 2, 5)), 1)
+    before = merged_table.part_paths(spark, target)
+    merge(batch((3, 2, 7), (4, 2, 1), (5, 3, 1)), 2)
+    merge(batch((3, 2, 7), (4, 2, 1), (5, 3, 1)), 2)  # replayed after a restart
+    after = merged_table.part_paths(spark, target)
+    assert after["1"] == before["1"] and after["2"] != before["2"]
+    assert table() == [(1, 1, 5), (2, 1, 5), (3, 2, 7), (4, 2, 1), (5, 3, 1)]
