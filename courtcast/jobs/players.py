@@ -97,7 +97,7 @@ def box_score_order() -> list:
     return [F.col(c).asc() for c in BOX_SCORE_ORDER]
 
 
-def hot_names(spark: SparkSession, tables_dir: str, hot_rows: int, aliases=None) -> list:
+def hot_names(spark: SparkSession, tables_dir: str, hot_rows: int, aliases=None) -> DataFrame:
     """Normalised names with more than ``hot_rows`` raw rows.
 
     Counted on the raw scan, which only over-counts, so every name that is
@@ -118,7 +118,7 @@ def lag_features(
     """Points and minutes of each player's previous one to five games."""
     df = normed_rows(spark, tables_dir, aliases)
     lagged = sequence_windows(
-        df, "name", box_score_order(), "game_date", 5,
+        df, "name", box_score_order(), 5,
         lambda d, w: lag_columns(d, ["points", "minutes"], 5, window=w),
         hot=hot_names(spark, tables_dir, hot_rows, aliases),
         block_rows=block_rows,
@@ -151,7 +151,7 @@ def trailing_means_job(
     """Mean of the previous five games' points, assists and minutes."""
     df = normed_rows(spark, tables_dir, aliases)
     means = sequence_windows(
-        df, "name", box_score_order(), "game_date", 5,
+        df, "name", box_score_order(), 5,
         lambda d, w: trailing_means(d, ["points", "assists", "minutes"], 5, window=w),
         hot=hot_names(spark, tables_dir, hot_rows, aliases),
         block_rows=block_rows,

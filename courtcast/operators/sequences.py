@@ -5,20 +5,17 @@ order.  Spark evaluates such windows one entity per task, so a key holding a
 large share of all rows -- the empty player name, say -- becomes a single
 straggler task.
 
-Keys above a row threshold are therefore handled differently, with exact
-results:
-
-1. Their rows are counted per chunk of the leading order column (e.g. per
-   date).  A running sum over that small count table gives each chunk's
-   starting position, and a row number within the chunk gives every row its
-   global position in the key's order.
-2. Positions are cut into blocks of ``block_rows``.  The last ``depth`` rows
-   of each block are copied into the next block as read-only halo rows, so a
-   look-back of up to ``depth`` rows never leaves its block.
-3. The window runs per (key, block) and the halo copies are dropped.
-
-Keys under the threshold keep the plain one-window-per-key plan.  The list of
-hot keys is bounded by (total rows / threshold), so collecting it is safe.
+Keys above a row threshold are therefore scanned in blocks, with exact results:
+
+1. Their rows are range-partitioned by key and order, so each partition is one
+   block of consecutive rows, wherever a key or a date begins or ends.
+2. A small table counts each key's rows per block.  It says which of the last
+   rows of earlier blocks a block has to look back on; mostly these are the
+   last ``depth`` rows of the block before it.
+3. These boundary rows are handed on to the block as read-only copies, the
+   window runs per key and block, and the copies are dropped.
+
+Keys under the threshold keep the plain one-window-per-key plan.
 """
 
 from __future__ import annotations
@@ -28,6 +25,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtcast.session import materialize
+
 Build = Callable[[DataFrame, Window], DataFrame]
 
 # A career spans a few thousand games at most; a key far beyond that is a
@@ -36,65 +35,68 @@ DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_BLOCK_ROWS = 1_000_000
 
 
-def hot_keys(df: DataFrame, key: str, threshold: int) -> list:
-    """Keys with more than ``threshold`` rows; at most rows/threshold of them."""
-    counts = df.groupBy(key).agg(F.count("*").alias("_n")).filter(F.col("_n") > threshold)
-    return [r[key] for r in counts.select(key).collect()]
+def hot_keys(df: DataFrame, key: str, threshold: int) -> DataFrame:
+    """Keys with more than ``threshold`` rows, stored with their count ``_rows``."""
+    counts = df.groupBy(key).agg(F.count("*").alias("_rows"))
+    return materialize(counts.filter((F.col("_rows") > threshold) & F.col(key).isNotNull()))
+
+
+def handed_on(placed: DataFrame, key: str, depth: int) -> DataFrame:
+    """Copies of the rows that each block needs from earlier ones, under that block's number.
+
+    ``placed`` has rows numbered by ``_at`` within their ``_block``.  A block may
+    hold fewer than ``depth`` rows of a key, so up to ``depth`` earlier blocks
+    count.
+    """
+    by_block = Window.partitionBy(key).orderBy("_block")
+    spans = (
+        placed.groupBy(key, "_block").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+        .withColumn("_before", F.sum("_n").over(by_block) - F.col("_n"))
+        .withColumn("_earlier", F.collect_list(F.struct("_block", "_first", "_before")).over(by_block.rowsBetween(-depth, -1)))
+    )
+    needed = spans.select(key, F.col("_block").alias("_to"), "_before", F.explode("_earlier").alias("e")).select(
+        key, "_to", F.col("e._block").alias("_block"),
+        # The key's last ``depth`` rows before the block start here.
+        (F.col("e._first") + F.col("_before") - depth - F.col("e._before")).alias("_from"),
+    )
+    return placed.join(needed, [key, "_block"]).filter(F.col("_at") >= F.col("_from")).withColumn(
+        "_block", F.col("_to")
+    ).select(placed.columns)
 
 
 def sequence_windows(
     df: DataFrame,
     key: str,
     order: Sequence[Column],
-    chunk: str,
     depth: int,
     build: Build,
     hot_rows: int = DEFAULT_HOT_ROWS,
     block_rows: int = DEFAULT_BLOCK_ROWS,
-    hot: Sequence | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``build(df, window)`` with a window ordered by ``order`` per ``key``.
 
     ``build`` may only look back at most ``depth`` rows (lags, bounded row
-    frames).  ``order`` must be a total order whose first column is ``chunk``
-    ascending.
+    frames).  ``order`` must be a total order.  ``hot`` are the keys to scan in
+    blocks of about ``block_rows`` rows, from ``hot_keys``.
     """
-    if block_rows <= depth:
-        raise ValueError("block_rows must exceed the look-back depth")
-    hot = hot_keys(df, key, hot_rows) if hot is None else list(hot)
+    hot = hot_keys(df, key, hot_rows) if hot is None else hot
+    rows = hot.agg(F.sum("_rows")).first()[0]
     plain_window = Window.partitionBy(key).orderBy(*order)
-    if not hot:
+    if not rows:
         return build(df, plain_window)
-    is_hot = F.col(key).isin(hot)
-    plain = build(df.filter(~is_hot), plain_window)
-    hot_rows_df = df.filter(is_hot)
-
-    counts = hot_rows_df.groupBy(key, chunk).agg(F.count("*").alias("_chunk_rows"))
-    starts = counts.withColumn(
-        "_start",
-        F.coalesce(
-            F.sum("_chunk_rows").over(
-                Window.partitionBy(key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_chunk_rows")
-    within = Window.partitionBy(key, chunk).orderBy(*order)
-    placed = hot_rows_df.join(starts, [key, chunk]).withColumn(
-        "_pos", F.col("_start") + F.row_number().over(within) - 1
-    ).drop("_start")
-    block = F.floor(F.col("_pos") / block_rows)
-    main = placed.withColumn("_block", block).withColumn("_halo", F.lit(False))
-    halo = (
-        placed.filter(F.col("_pos") % block_rows >= block_rows - depth)
-        .withColumn("_block", block + 1)
-        .withColumn("_halo", F.lit(True))
+    plain = build(df.join(hot, key, "left_anti"), plain_window)
+    placed = materialize(
+        df.join(hot, key, "left_semi")
+        .repartitionByRange(-(-rows // block_rows), F.col(key), *order)
+        .sortWithinPartitions(F.col(key), *order)
+        .select("*", F.spark_partition_id().alias("_block"), F.monotonically_increasing_id().alias("_at"))
     )
-    blocked = build(
-        main.unionByName(halo), Window.partitionBy(key, "_block").orderBy("_pos")
+    both = placed.withColumn("_copy", F.lit(False)).unionByName(
+        handed_on(placed, key, depth).withColumn("_copy", F.lit(True))
     )
-    done = blocked.filter(~F.col("_halo")).drop("_pos", "_block", "_halo")
-    return plain.unionByName(done.select(*plain.columns))
+    blocked = build(both, Window.partitionBy(key, "_block").orderBy("_at"))
+    return plain.unionByName(blocked.filter(~F.col("_copy")).select(*plain.columns))
 
 
 def prior_totals(

@@ -208,7 +208,7 @@ def build_features(
         return trailing_means(lagged, HISTORY_STATS, span, window=w)
 
     windowed = sequence_windows(
-        scored, "name", history_order(), "date", max(depth, span), history,
+        scored, "name", history_order(), max(depth, span), history,
         hot_rows=hot_rows, block_rows=block_rows,
     )
     return windowed.join(season, ["name", "season"]).withColumns(

@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from pyspark.sql import Row
+from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
 from courtcast.functions.dates import iso_weekday, season_of_date, yyyymmdd_to_date
@@ -300,12 +300,13 @@ def test_blocked_windows_match_one_window_per_key(spark):
     def build(d, w):
         return trailing_means(lag_columns(d, ["x"], 5, window=w), ["x"], 5, window=w)
 
-    plain = sequence_windows(df, "name", order, "day", 5, build, hot=[])
-    blocked = sequence_windows(df, "name", order, "day", 5, build, hot_rows=50, block_rows=17)
     cols = ["log_id"] + [f"x_lag{k}" for k in range(1, 6)] + ["x_last5"]
-    assert sorted(map(tuple, plain.select(*cols).collect())) == sorted(
-        map(tuple, blocked.select(*cols).collect())
-    )
+    found = lambda rows: sorted(map(str, rows.select(*cols).collect()))
+    plain = found(build(df, Window.partitionBy("name").orderBy(*order)))
+    assert found(sequence_windows(df, "name", order, 5, build)) == plain
+    # Also with blocks that hold fewer rows than a window looks back on.
+    for hot_rows, block_rows in ((50, 17), (10, 17), (10, 3)):
+        assert found(sequence_windows(df, "name", order, 5, build, hot_rows=hot_rows, block_rows=block_rows)) == plain
 
 
 def test_lag_job_with_blank_name_as_hot_key(spark, small_dir):
