@@ -78,9 +78,10 @@ def attach_games(
     rows: DataFrame,
     games: DataFrame,
     keys: Sequence[str] = ("team", "game_date", "season"),
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of player rows to the game seen from their side."""
-    return rows.join(game_sides(games), list(keys))
+    """Join of player rows to the game seen from their side."""
+    return rows.join(game_sides(games), list(keys), how)
 
 
 def season_ratings(efficiency: DataFrame, strength: DataFrame) -> DataFrame:

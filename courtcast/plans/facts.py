@@ -90,6 +90,10 @@ def history_order() -> list:
     ]
 
 
+# What tells versions of a box score apart, beside its team and row id.
+VERSION_COLUMNS = ["raw_name", "game_date", "loaded_at"]
+
+
 def history_rows(player_games: DataFrame) -> DataFrame:
     """Clean box scores in the shape of fact rows (``is_slate`` false)."""
     return clean_box_scores(player_games).select(
@@ -99,6 +103,7 @@ def history_rows(player_games: DataFrame) -> DataFrame:
         "game_date",
         "season",
         F.lit(False).alias("is_slate"),
+        "loaded_at",
         *FACT_STATS,
     )
 
@@ -119,6 +124,7 @@ def slate_rows(
         F.lit(day).alias("game_date"),
         F.lit(season).alias("season"),
         F.lit(True).alias("is_slate"),
+        F.lit(None).cast("timestamp").alias("loaded_at"),
         *[F.lit(None).cast(stat_types[s]).alias(s) for s in FACT_STATS],
     )
 
@@ -135,11 +141,16 @@ def build_facts(
     cutoff: str | dt.date | None = None,
     aliases: Mapping[str, str] | None = None,
     keep_log_id: bool = False,
+    keep_versions: bool = False,
+    keep_lost: bool = False,
 ) -> DataFrame:
     """Player-game fact rows up to and including the cutoff.
 
     Every history or slate row meets one regular-season game from its side
-    and the opponent's ratings; rows without either are dropped.
+    and the opponent's ratings; rows without either are dropped.  With
+    ``keep_lost`` they stay, and ``lost_at`` says what they lack (``game`` or
+    ``ratings``; ``kept`` for facts).  ``keep_versions`` adds the
+    ``VERSION_COLUMNS``, null for slate rows.
     """
     run_day = parse_run_date(run_date)
     cut = parse_run_date(cutoff) if cutoff is not None else run_day
@@ -151,9 +162,13 @@ def build_facts(
     # Filters first so they reach the scan; repeated game rows are identical
     # copies, so filtering before removing them keeps the same games.
     sched = distinct_games(regular_season(games.filter(F.col("game_date") <= cut_int)))
-    matched = attach_games(rows, sched)
-    rated = attach_opponent_ratings(matched, season_ratings(efficiency, strength))
-    facts = rated.select(
+    how = "left" if keep_lost else "inner"
+    matched = attach_games(rows, sched, how=how)
+    ratings = season_ratings(efficiency, strength).withColumn("_rated", F.lit(True))
+    rated = attach_opponent_ratings(matched, ratings, [*MODEL_RATINGS, "_rated"], how=how)
+    lost_at = F.when(F.col("site").isNull(), "game").when(F.col("_rated").isNull(), "ratings").otherwise("kept")
+    versions = {"raw_name": F.col("name"), "game_date": F.col("game_date"), "loaded_at": F.col("loaded_at")}
+    return rated.select(
         norm_name("name", aliases).alias("name"),
         "team",
         "o_team",
@@ -167,9 +182,10 @@ def build_facts(
         (F.col("o_rest") == 0).alias("o_b2b"),
         *FACT_STATS,
         *MODEL_RATINGS,
-        "log_id",
+        *(["log_id"] if keep_log_id else []),
+        *([F.when(~F.col("is_slate"), versions[c]).alias(c) for c in VERSION_COLUMNS] if keep_versions else []),
+        *([lost_at.alias("lost_at")] if keep_lost else []),
     )
-    return facts if keep_log_id else facts.drop("log_id")
 
 
 def build_features(
