@@ -15,19 +15,15 @@ def _as_column(value: Column | str) -> Column:
 def yyyymmdd_to_date(value: Column | str) -> Column:
     """Calendar date an integer such as 20161209 spells; invalid gives null.
 
-    Built from year, month and day arithmetic and checked by a round trip,
-    so values such as 20160230 or 123 are rejected without a parse error.
+    Worked out from year, month and day alone, as parsing a text for each row
+    takes many times longer.  Values such as 20160230 or 123 give null.
     """
     v = _as_column(value).cast("int")
-    year, month, day = (v / 10000).cast("int"), ((v / 100) % 100).cast("int"), v % 100
-    candidate = F.try_to_date(F.format_string("%08d", v), "yyyyMMdd")
-    valid = (
-        v.between(10000101, 99991231)
-        & (F.year(candidate) == year)
-        & (F.month(candidate) == month)
-        & (F.dayofmonth(candidate) == day)
-    )
-    return F.when(valid, candidate)
+    year, month, day = F.floor(v / 10000).cast("int"), F.floor(v / 100).cast("int") % 100, v % 100
+    leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
+    last = F.when(month.isin(4, 6, 9, 11), 30).when(month == 2, F.when(leap, 29).otherwise(28)).otherwise(31)
+    valid = v.between(10000101, 99991231) & month.between(1, 12) & day.between(1, last)
+    return F.when(valid, F.make_date(year, month, day))
 
 
 def season_of_date(value: Column | str) -> Column:
