@@ -414,3 +414,10 @@ def test_srs_solve_equals_the_iteration(games):
     for team in want:
         assert math.isclose(got.loc[team, "mov"], mov[team], abs_tol=1e-9)
         assert math.isclose(got.loc[team, "rating"], want[team], abs_tol=1e-7)
+
+
+def test_history_features_are_shuffled_once(spark):
+    # Season means share the shuffle by name, so the wide rows are never moved.
+    rows = [("a", 2015, 20151101, 10), ("a", 2015, 20151103, 20)]
+    plan = build_features(_facts(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
