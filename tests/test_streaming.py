@@ -103,3 +103,11 @@ def test_batches_rewrite_only_the_months_they_touch(spark):
     after = merged_table.part_paths(spark, target)
     assert after["1"] == before["1"] and after["2"] != before["2"]
     assert table() == [(1, 1, 5), (2, 1, 5), (3, 2, 7), (4, 2, 1), (5, 3, 1)]
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    for i, rows in enumerate(_batches() * 2):
+        spark.createDataFrame(rows, PLAYER_GAMES).coalesce(1).write.parquet(f"{tmp_path}/in/{i}")
+    table = streams.stream_clean_box_scores(spark, f"{tmp_path}/in", f"{tmp_path}/work")
+    assert {r.log_id: r.points for r in table.collect()} == {5: 14, 2: 7, 3: 4, 9: 9}
+    assert os.listdir(tmp_path / "work" / "table" / "quarantine") == ["batch=0"]
