@@ -228,3 +228,23 @@ def test_quality_learns_and_stays_neutral_without_labels(spark, sf_dir):
     assert model.score(None) == model.score("any text") == pytest.approx(quality.KEEP_SCORE)
     odd = spark.createDataFrame([(i, t) for i, t in enumerate(ODD)], "doc_id long, text string")
     assert all(0 <= s <= 1 for s in by_id(quality.score(odd, model), "score").values())
+
+
+def test_quality_threshold_is_an_exact_quantile(spark):
+    values = [float(i * i % 997) for i in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "value double")
+    for share in (0.0, 0.37, 1.0):
+        assert abs(quality.quantile(df, share, few=5) - np.quantile(values, share)) < 1e-9
+
+
+def test_quality_learns_from_every_label(spark):
+    # Made-up texts: more of them than a sample would hold, so each label has to count.
+    docs = spark.range(24_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'A calm text, here.', 'BUY NOW!!! $$$') AS text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 = 0 AS int) AS quality")
+    seen = []
+    real, quality.quantile = quality.quantile, lambda values, share: seen.append(values.count()) or real(values, share)
+    try:
+        quality.fit(docs, labels)
+    finally:
+        quality.quantile = real
+    assert seen == [24_000]
