@@ -55,10 +55,10 @@ def ingest_player_games(spark: SparkSession, tables_dir: str, out_dir: str | Non
     root = out_dir or scratch_path(spark, "box_scores")
     target = f"{root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
     write_table(quarantined_box_scores(raw), f"{target}/quarantine")
-    clean = clean_box_scores(raw).withColumn("game_date", yyyymmdd_to_date("game_date"))
+    clean = clean_box_scores(raw, in_ranges=True).withColumn("game_date", yyyymmdd_to_date("game_date"))
     table = write_and_reload(
         spark, clean.select(*BOX_SCORE_COLUMNS), f"{target}/clean", "box_scores",
-        partition_by=["season"], cluster_by=["season", "game_date", "log_id"],
+        partition_by=["season"],
     )
     run = spark.range(1).select(F.lit(target).alias("folder"), F.current_timestamp().alias("finished_at"))
     run.write.mode("append").parquet(f"{root.rstrip('/')}/runs")
