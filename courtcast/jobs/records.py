@@ -18,7 +18,7 @@ from courtcast.sources.tables import Tables
 def write_versions(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     """Write all versions of all box scores, by season; returns the stored table."""
     versions = box_score_versions(Tables(spark, tables_dir).player_games)
-    write_table(versions, path, partition_by=["season"], cluster_by=["season", "game_date", "team", "name"])
+    write_table(versions, path, partition_by=["season"])
     return spark.read.schema(versions.schema).parquet(path)
 
 

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from courtcast.operators.cleaning import clean_box_scores
+from courtcast.operators.cleaning import box_score_versions, clean_box_scores
 from courtcast.sources.schemas import SCHEMAS
 
 
@@ -33,3 +33,10 @@ def test_cleaning_in_ranges_moves_rows_once(spark):
     assert _shuffles(clean) == 1 and "rangepartitioning" in clean._jdf.queryExecution().executedPlan().toString()
     assert sorted(clean.collect()) == sorted(clean_box_scores(rows).collect())
     assert sorted(r.log_id for r in clean.collect()) == [2, 3, 4, 5]
+
+
+def test_versions_move_rows_once(spark):
+    versions = box_score_versions(_box_scores(spark))
+    assert _shuffles(versions) == 1
+    found = sorted((r.log_id, r.version, r.valid_to and r.valid_to.day) for r in versions.collect())
+    assert found == [(1, 1, 3), (2, 2, None), (3, 1, None), (4, 1, None), (5, 1, None)]
