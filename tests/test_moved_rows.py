@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from courtcast.jobs import players
 from courtcast.operators.cleaning import box_score_versions, clean_box_scores
 from courtcast.sources.schemas import SCHEMAS
 
@@ -40,3 +41,12 @@ def test_versions_move_rows_once(spark):
     assert _shuffles(versions) == 1
     found = sorted((r.log_id, r.version, r.valid_to and r.valid_to.day) for r in versions.collect())
     assert found == [(1, 1, 3), (2, 2, None), (3, 1, None), (4, 1, None), (5, 1, None)]
+
+
+def test_rows_of_frequent_names_are_stored_with_few_columns(spark, tmp_path):
+    _box_scores(spark).write.parquet(str(tmp_path / "player_games.parquet"))
+    stored = players.rows_to_scan(
+        spark, str(tmp_path), ["points"], players.hot_names(spark, str(tmp_path), 2)
+    )
+    assert stored.columns == ["name", "game_date", "team", "log_id", "points"]
+    assert _shuffles(stored) == 0
