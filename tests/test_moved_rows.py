@@ -2,8 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from courtcast.jobs import players
 from courtcast.operators.cleaning import box_score_versions, clean_box_scores
+from courtcast.plans import boosting, training
+from courtcast.plans.facts import feature_columns
 from courtcast.sources.schemas import SCHEMAS
 
 
@@ -50,3 +54,16 @@ def test_rows_of_frequent_names_are_stored_with_few_columns(spark, tmp_path):
     )
     assert stored.columns == ["name", "game_date", "team", "log_id", "points"]
     assert _shuffles(stored) == 0
+
+
+def test_features_are_stored_by_column_and_scores_only_if_rounds_follow(spark, monkeypatch):
+    stored = []
+    for module in (training, boosting):
+        keep = module.materialize
+        monkeypatch.setattr(module, "materialize", lambda df, keep=keep: (stored.append(df.columns), keep(df))[1])
+    rows = spark.range(60).select(
+        F.col("id").alias("log_id"), (F.col("id") % 7).cast("int").alias("points"),
+        *[(F.col("id") % (3 + i)).cast("int").alias(c) for i, c in enumerate(feature_columns())],
+    )
+    training.fit_target(rows, "points", training.BoostSettings(rounds=10, max_depth=1))
+    assert stored == [["log_id", "label", *feature_columns()], [*boosting.Block.TYPES]]
