@@ -248,3 +248,15 @@ def test_quality_learns_from_every_label(spark):
     finally:
         quality.quantile = real
     assert seen == [24_000]
+
+
+def test_quality_labels_meet_features_not_texts(spark, monkeypatch):
+    plans = []
+    keep = quality.materialize
+    monkeypatch.setattr(
+        quality, "materialize", lambda df: (plans.append(df._jdf.queryExecution().optimizedPlan().toString()), keep(df))[1]
+    )
+    docs = spark.createDataFrame([(i, "made up words " * (i + 1)) for i in range(8)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, quality int")
+    quality.fit(docs, labels)
+    assert plans[0].index("Join") < plans[0].index("MapInArrow")
